@@ -17,7 +17,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stratum.functions import bins, fields, numbers, text
 from stratum.operators import dedupe, merge, validate
@@ -70,7 +69,7 @@ MART_COLUMNS = (
     "coord_x", "coord_y", "location_accuracy", "data_completeness_score", "has_yield_data",
     "has_depth_data", "has_location_data", "processed_at",
 )
-MART_SCHEMA = StructType.fromDDL(
+MART_SCHEMA = (
     "id bigint, well_id string, source_name string, source_type string, county string, "
     "townland string, hole_depth_m decimal(8,2), depth_to_bedrock_m decimal(8,2), drill_year int, "
     "yield_m3_day decimal(10,2), yield_category string, abstraction_purpose string, "
@@ -354,6 +353,28 @@ def merge_into_mart(mart: DataFrame, batch: DataFrame) -> DataFrame:
     return merge.upsert(mart, batch, ["well_id"], id_col="id", columns=MART_COLUMNS)
 
 
+def merge_batch(
+    spark: SparkSession,
+    mart_root: str,
+    batch: DataFrame,
+    processed_at: dt.datetime | None = None,
+    initial_mart: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert mart-shaped ``batch`` rows into the snapshot mart at ``mart_root``.
+
+    A batch ``id`` column, if any, is ignored: stored rows keep theirs and new wells get
+    fresh ones.  Every batch row is stamped with the run time.  The merged table is written
+    as a new version and becomes current only after the write succeeds.
+    """
+    table = SnapshotTable(spark, mart_root)
+    if not table.exists():
+        seed = initial_mart if initial_mart is not None else spark.createDataFrame([], MART_SCHEMA)
+        table.publish(seed.select(*MART_COLUMNS))
+    cols = [c for c in MART_COLUMNS if c not in ("id", "processed_at")]
+    stamped = batch.select(*cols, run_time(processed_at).alias("processed_at"))
+    return table.publish(merge_into_mart(table.read(), stamped), {"source": "merge"})
+
+
 def refresh_mart(
     spark: SparkSession,
     docs: DataFrame,
