@@ -1,0 +1,18 @@
+"""Reference SQL per query name, for tests that compare the Spark plans with DuckDB."""
+
+from stratum.plans import wells_sql
+
+QUERIES = {
+    "wells_id_dedupe": wells_sql.ID_DEDUPE_SQL,
+    "wells_text_fields": wells_sql.TEXT_FIELDS_SQL,
+    "wells_depth_ranges": wells_sql.DEPTH_RANGES_SQL,
+    "wells_yield_band": wells_sql.YIELD_BAND_SQL,
+    "wells_coordinate_check": wells_sql.COORDINATE_CHECK_SQL,
+    "wells_completeness_score": wells_sql.COMPLETENESS_SCORE_SQL,
+    "wells_drill_year": wells_sql.DRILL_YEAR_SQL,
+    "wells_validation_rejects": wells_sql.VALIDATION_REJECTS_SQL,
+    "wells_transform_stats": wells_sql.TRANSFORM_STATS_SQL,
+    "wells_quality_rate": wells_sql.QUALITY_RATE_SQL,
+    "wells_truncated_id_collisions": wells_sql.TRUNCATED_ID_COLLISIONS_SQL,
+    "wells_raw_top_counties": wells_sql.RAW_TOP_COUNTIES_SQL,
+}
