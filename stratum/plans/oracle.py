@@ -1,5 +1,6 @@
 """Reference SQL per query name, for tests that compare the Spark plans with DuckDB."""
 
+from stratum.plans import wells_reports_sql as R
 from stratum.plans import wells_sql
 
 QUERIES = {
@@ -15,4 +16,29 @@ QUERIES = {
     "wells_quality_rate": wells_sql.QUALITY_RATE_SQL,
     "wells_truncated_id_collisions": wells_sql.TRUNCATED_ID_COLLISIONS_SQL,
     "wells_raw_top_counties": wells_sql.RAW_TOP_COUNTIES_SQL,
+    "wells_summary_statistics": R.SUMMARY_STATISTICS_SQL,
+    "wells_source_type_share": R.SOURCE_TYPE_SHARE_SQL,
+    "wells_yield_category_share": R.YIELD_CATEGORY_SHARE_SQL,
+    "wells_depth_histogram": R.DEPTH_HISTOGRAM_SQL,
+    "wells_yield_histogram_trimmed": R.YIELD_HISTOGRAM_TRIMMED_SQL,
+    "wells_completeness_histogram": R.COMPLETENESS_HISTOGRAM_SQL,
+    "wells_center_stats": R.CENTER_STATS_SQL,
+    "wells_depth_boxplot": R.DEPTH_BOXPLOT_SQL,
+    "wells_depth_bin_counts": R.DEPTH_BIN_COUNTS_SQL,
+    "wells_mean_yield_by_source_type": R.MEAN_YIELD_BY_SOURCE_TYPE_SQL,
+    "wells_depth_bin_yield_pivot": R.DEPTH_BIN_YIELD_PIVOT_SQL,
+    "wells_joint_trim_pairs": R.JOINT_TRIM_PAIRS_SQL,
+    "wells_trimmed_correlation": R.TRIMMED_CORRELATION_SQL,
+    "wells_depth_yield_trend": R.DEPTH_YIELD_TREND_SQL,
+    "wells_correlation_insight": R.CORRELATION_INSIGHT_SQL,
+    "wells_field_availability": R.FIELD_AVAILABILITY_SQL,
+    "wells_dominant_source_type": R.DOMINANT_SOURCE_TYPE_SQL,
+    "wells_insights": R.INSIGHTS_SQL,
+    "wells_top_counties_by_mean_depth": R.TOP_COUNTIES_BY_MEAN_DEPTH_SQL,
+    "wells_top_counties_by_mean_yield": R.TOP_COUNTIES_BY_MEAN_YIELD_SQL,
+    "wells_top_complete_rows": R.TOP_COMPLETE_ROWS_SQL,
+    "wells_top_counties": R.TOP_COUNTIES_SQL,
+    "wells_source_type_counts": R.SOURCE_TYPE_COUNTS_SQL,
+    "wells_yield_category_counts": R.YIELD_CATEGORY_COUNTS_SQL,
+    "wells_quality_summary": R.QUALITY_SUMMARY_SQL,
 }
