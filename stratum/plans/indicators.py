@@ -118,9 +118,19 @@ def country_year_pivot(m: DataFrame, indicator_ids: list[str]) -> DataFrame:
     return wide.select("country_id", "year", *[F.col(f"`{i}`").alias(pivot_column(i)) for i in indicator_ids])
 
 
+# Column order of the wide table: the headline indicators first, in this order; any other
+# indicator of the dimension table follows in id order.
+PIVOT_ORDER = (
+    "EC.GDP.CUR", "DM.POP.TOT", "DM.POP.GRW", "EC.GDP.PCP", "EN.ELC.ACC", "EN.REN.SHR",
+    "HL.LIF.EXP", "ED.PRI.ENR", "EC.INF.CPI", "EN.CO2.PCP", "LB.UNE.TOT", "WT.FRS.WDR",
+)
+
+
 def pivot_ids(indicators: DataFrame) -> list[str]:
-    """Indicator ids from the fixed indicator dimension, needed to name the pivot columns."""
-    return sorted(r["indicator_id"] for r in indicators.select("indicator_id").distinct().collect())
+    """Indicator ids of the (small, fixed) indicator dimension, which name the pivot columns."""
+    ids = {r["indicator_id"] for r in indicators.select("indicator_id").distinct().collect()}
+    known = [i for i in PIVOT_ORDER if i in ids]
+    return known + sorted(ids - set(known))
 
 
 def yoy_growth(m: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Reference SQL per query name, for tests that compare the Spark plans with DuckDB."""
 
+from stratum.plans import ev_sql as E
+from stratum.plans import indicators_sql as I
+from stratum.plans import refresh_sql
 from stratum.plans import wells_reports_sql as R
 from stratum.plans import wells_sql
 
@@ -41,4 +44,27 @@ QUERIES = {
     "wells_source_type_counts": R.SOURCE_TYPE_COUNTS_SQL,
     "wells_yield_category_counts": R.YIELD_CATEGORY_COUNTS_SQL,
     "wells_quality_summary": R.QUALITY_SUMMARY_SQL,
+    "ev_csv_ingest": E.MART_SQL,
+    "ev_incremental_load": E.MART_SQL,
+    "ev_stream_upsert": E.MART_SQL,
+    "ev_validation_rejects": E.VALIDATION_REJECTS_SQL,
+    "ev_quality_rate": E.QUALITY_RATE_SQL,
+    "ev_field_availability": E.FIELD_AVAILABILITY_SQL,
+    "ev_adoption_growth": E.ADOPTION_GROWTH_SQL,
+    "ev_range_by_model_year": E.RANGE_BY_MODEL_YEAR_SQL,
+    "ev_top_makes": E.TOP_MAKES_SQL,
+    "ev_county_share": E.COUNTY_SHARE_SQL,
+    "ev_type_by_model_year": E.TYPE_BY_MODEL_YEAR_SQL,
+    "ev_range_histogram": E.RANGE_HISTOGRAM_SQL,
+    "indicator_ingest": I.MART_SQL,
+    "indicator_validation_rejects": I.VALIDATION_REJECTS_SQL,
+    "indicator_quality_rate": I.QUALITY_RATE_SQL,
+    "indicator_gdp_population_correlation": I.GDP_POPULATION_CORRELATION_SQL,
+    "indicator_country_year_pivot": I.COUNTRY_YEAR_PIVOT_SQL,
+    "indicator_yoy_growth": I.YOY_GROWTH_SQL,
+    "indicator_coverage": I.COVERAGE_SQL,
+    "indicator_top_countries": I.TOP_COUNTRIES_SQL,
+    "indicator_trend_slope": I.TREND_SLOPE_SQL,
+    "indicator_region_means": I.REGION_MEANS_SQL,
+    "dataset_row_counts": refresh_sql.ROW_COUNTS_SQL,
 }
