@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
+# The same white space as characters, for trimming without a regular expression:
+# tab, newline, vertical tab, form feed, carriage return, U+001C..U+001F, space, U+0085,
+# U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Texts that mean "no value", compared case-insensitively after cleaning.
 MISSING_MARKERS = ("none", "null", "n/a", "na")
 
 
 def strip_text(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (Spark's trim only drops spaces)."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column) -> Column:

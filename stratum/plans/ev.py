@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import bins, numbers, text
-from stratum.operators import dedupe, merge, stats, validate
+from stratum.operators import merge, stats, validate
 from stratum.session import new_run_folder, read_table
 from stratum.sources.snapshots import SnapshotTable
 
@@ -44,7 +44,6 @@ MART_SCHEMA = (
 VERSION_ORDER = ("modified_at", "_source_file", "_line_no")
 
 MODIFIED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-MODIFIED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 MODEL_YEAR_PATTERN = r"^[0-9]{4}$"
 
 GROWTH_START_YEAR = 2018
@@ -55,8 +54,12 @@ APPROX_ACCURACY = 10000
 
 
 def parse_utc_timestamp(c: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS[.f]`` read as UTC whatever the session time zone; NULL otherwise."""
-    return F.when(c.rlike(MODIFIED_AT_PATTERN), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(MODIFIED_AT_FORMAT)))
+    """``YYYY-MM-DDTHH:MM:SS[.f]`` read as UTC whatever the session time zone; NULL otherwise.
+
+    The text is checked against the exact pattern, then cast with an explicit zone, which
+    uses Spark's built-in ISO parser (invalid dates such as Feb 30 give NULL).
+    """
+    return F.when(c.rlike(MODIFIED_AT_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_rows(raw: DataFrame) -> DataFrame:
@@ -98,15 +101,24 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     return parse_rows(raw).where(F.size("reasons") == 0).drop("reasons")
 
 
-def latest_per_vehicle(accepted: DataFrame) -> DataFrame:
-    """One row per vehicle: the greatest (modified_at, source_file, line_no)."""
-    cols = [*MART_COLUMNS, "_source_file", "_line_no"]
+def latest_per_vehicle(parsed: DataFrame) -> DataFrame:
+    """One row per vehicle: its accepted row with the greatest (modified_at, source_file, line_no).
+
+    Rejected rows get a NULL ordering, which ``max_by`` skips, so no filter is needed ahead
+    of the aggregation (a filter there would evaluate every parsing rule a second time).
+    """
+    payload = [c for c in (*MART_COLUMNS, "_source_file", "_line_no") if c != "dol_vehicle_id"]
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
-    return dedupe.last_per_key(accepted.select(*cols), ["dol_vehicle_id"], order)
+    if "reasons" in parsed.columns:
+        order = F.when(F.size("reasons") == 0, order)
+    picked = parsed.groupBy("dol_vehicle_id").agg(F.max_by(F.struct(*payload), order).alias("_row"))
+    return picked.where(F.col("_row").isNotNull()).select(
+        "dol_vehicle_id", *[F.col("_row")[c].alias(c) for c in payload]
+    )
 
 
 def mart(raw: DataFrame) -> DataFrame:
-    return latest_per_vehicle(accepted_rows(raw)).select(*MART_COLUMNS)
+    return latest_per_vehicle(parse_rows(raw)).select(*MART_COLUMNS)
 
 
 def validation_rejects(raw: DataFrame) -> DataFrame:
@@ -220,7 +232,7 @@ def load_mart(spark: SparkSession, raw: DataFrame, mart_root: str, work_folder:
     parsed.where(F.size("reasons") > 0).select(
         "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
     ).write.mode("errorifexists").parquet(f"{work_folder}/quarantine")
-    batch = latest_per_vehicle(parsed.where(F.size("reasons") == 0).drop("reasons"))
+    batch = latest_per_vehicle(parsed)
     merged = upsert_versions(table, batch)
     accepted = parsed.where(F.size("reasons") == 0)
     watermark = accepted.agg(F.max("modified_at").alias("w")).first()["w"]

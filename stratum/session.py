@@ -11,7 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute an under-partitioned input over the cluster's cores.
+
+    A Parquet file is split by row group, so a small table written as one row group is
+    scanned by a single task and every narrow step after it runs on one core.  When the
+    scan has fewer than half as many partitions as the default parallelism it is spread
+    round-robin; a large input read as many splits is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
 
 
 def work_root(spark: SparkSession) -> str:

@@ -29,7 +29,7 @@ def upsert_batch(spark: SparkSession, mart_root: str, quarantine_root: str):
         parsed.where(F.size("reasons") > 0).select(
             "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
         ).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        newest = ev.latest_per_vehicle(parsed.where(F.size("reasons") == 0).drop("reasons"))
+        newest = ev.latest_per_vehicle(parsed)
         merged = ev.upsert_versions(table, newest)
         table.publish(merged.select(*ev.MART_COLUMNS, "_source_file", "_line_no"), {"batch_id": batch_id})
 
