@@ -22,6 +22,7 @@ QUERIES = {
     "wells_summary_statistics": R.SUMMARY_STATISTICS_SQL,
     "wells_source_type_share": R.SOURCE_TYPE_SHARE_SQL,
     "wells_yield_category_share": R.YIELD_CATEGORY_SHARE_SQL,
+    "wells_county_share": R.COUNTY_SHARE_SQL,
     "wells_depth_histogram": R.DEPTH_HISTOGRAM_SQL,
     "wells_yield_histogram_trimmed": R.YIELD_HISTOGRAM_TRIMMED_SQL,
     "wells_completeness_histogram": R.COMPLETENESS_HISTOGRAM_SQL,

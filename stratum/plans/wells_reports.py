@@ -84,6 +84,10 @@ def source_type_share(mart: DataFrame) -> DataFrame:
     return ranked_shares(mart, "source_type").select("source_type", "wells", "pct", "rank")
 
 
+def county_share(mart: DataFrame) -> DataFrame:
+    return ranked_shares(mart, "county").select("county", "wells", "pct", "rank")
+
+
 def yield_category_share(mart: DataFrame) -> DataFrame:
     return ranked_shares(mart, "yield_category").select("yield_category", "wells", "pct", "rank")
 
@@ -342,7 +346,7 @@ def quality_summary(mart: DataFrame) -> DataFrame:
 PANELS = {
     "summary": summary_statistics,
     "county_top": lambda m: top_counties(m, COUNTY_PANEL_TOP),
-    "county_share": lambda m: ranked_shares(m, "county"),
+    "county_share": county_share,
     "source_type_share": source_type_share,
     "depth_histogram": depth_histogram,
     "depth_center": center_stats,
@@ -389,6 +393,11 @@ def wells_source_type_share(spark, root):
     return source_type_share(mart_of(spark, root))
 
 
+def wells_county_share(spark, root):
+    """Percent of mart wells per county as stored, ranked; the county pie panel."""
+    return county_share(mart_of(spark, root))
+
+
 def wells_yield_category_share(spark, root):
     return yield_category_share(mart_of(spark, root))
 

@@ -55,6 +55,7 @@ FROM prep"""
 
 SOURCE_TYPE_SHARE_SQL = _share("source_type")
 YIELD_CATEGORY_SHARE_SQL = _share("yield_category")
+COUNTY_SHARE_SQL = _share("county")
 
 DEPTH_HISTOGRAM_SQL = _histogram("SELECT CAST(hole_depth_m AS DOUBLE) AS x FROM well_mart WHERE hole_depth_m IS NOT NULL", 50)
 COMPLETENESS_HISTOGRAM_SQL = _histogram(
