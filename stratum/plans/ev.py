@@ -254,6 +254,14 @@ def upsert_versions(table: SnapshotTable, batch: DataFrame) -> DataFrame:
     return merge.newer_wins(stored, batch.select(*stored.columns), ["dol_vehicle_id"], VERSION_ORDER)
 
 
+def load_csv_drops(spark: SparkSession, path: str, mart_root: str, work_folder: str) -> DataFrame:
+    """Read the CSV drop files under ``path`` (fixed text schema, malformed lines kept) and
+    load them like the raw rows: quarantine rejects, upsert the newest version per vehicle."""
+    from stratum.sources.csv_drops import read_csv_drops
+
+    return load_mart(spark, read_csv_drops(spark, path, CSV_FIELDS), mart_root, work_folder)
+
+
 def incremental_load(
     spark: SparkSession, raw: DataFrame, mart_root: str, work_folder: str
 ) -> DataFrame:

@@ -202,6 +202,59 @@ def region_means(m: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+# ---- API pages to records ------------------------------------------------------------
+
+# One API record: indicator and country as {id, value}, the year as text, the value.
+API_RECORD = (
+    "array<struct<indicator:struct<id:string,value:string>, country:struct<id:string,value:string>, "
+    "countryiso3code:string, date:string, value:double, unit:string, obs_status:string, decimal:int, "
+    "lastupdated:string>>"
+)
+API_HEADER = "struct<page:int, pages:int, lastupdated:string>"
+# Records are numbered page_no * PAGE_STRIDE + position within the page.
+PAGE_STRIDE = 1 << 20
+
+
+def records_from_pages(pages: DataFrame) -> DataFrame:
+    """Observation rows from page-number API responses ``[header, [records...]]``.
+
+    Parsing stays in the JVM: the response is split into its two parts as raw JSON text,
+    then each part is read with a fixed schema.  The release date of a record is its own
+    ``lastupdated`` when present, else the page header's.
+    """
+    parts = F.from_json(F.col("body"), "array<string>")
+    ok = pages.where(F.col("http_status") == 200).select(
+        "page_no", F.from_json(parts[0], API_HEADER).alias("_h"), F.from_json(parts[1], API_RECORD).alias("_r")
+    )
+    rows = ok.select("page_no", "_h", F.posexplode("_r").alias("_pos", "_e"))
+    return rows.select(
+        (F.col("page_no").cast("bigint") * F.lit(PAGE_STRIDE) + F.col("_pos")).alias("obs_id"),
+        F.col("page_no").cast("int").alias("page"),
+        F.col("_e.indicator.id").alias("indicator_id"),
+        F.col("_e.indicator.value").alias("indicator_name"),
+        F.col("_e.country.id").alias("country_id"),
+        F.col("_e.country.value").alias("country_name"),
+        F.col("_e.countryiso3code").alias("iso3"),
+        F.col("_e.date").alias("date"),
+        F.col("_e.value").alias("value"),
+        F.col("_e.unit").alias("unit"),
+        F.col("_e.obs_status").alias("obs_status"),
+        F.col("_e.decimal").alias("decimal"),
+        F.coalesce(F.col("_e.lastupdated"), F.col("_h.lastupdated")).cast("timestamp").alias("last_updated"),
+    )
+
+
+def read_api(spark: SparkSession, url: str, **options) -> DataFrame:
+    """Pages of a page-number API read by the ``paged_api`` source, until its last page."""
+    from stratum.sources.paged_api import PagedApiSource
+
+    spark.dataSource.register(PagedApiSource)
+    reader = spark.read.format("paged_api").option("url", url).option("paging", "page")
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
+    return reader.load()
+
+
 # ---- job ------------------------------------------------------------------------------
 
 

@@ -47,16 +47,26 @@ def start_upsert_stream(
     available_now: bool = True,
     file_pattern: str | None = None,
 ):
-    """Start the stream of raw rows (Parquet, or CSV with the fixed text schema) under the
-    folder ``source``; ``file_pattern`` restricts the files read."""
-    reader = spark.readStream.schema(ev.RAW_SCHEMA)
+    """Start the stream of raw rows under the folder ``source``: Parquet raw-row tables, or
+    CSV drops read with the fixed text schema (the file name is the row's source; line
+    numbers are not known to a streaming CSV reader).  ``file_pattern`` restricts the files."""
+    csv = source_format == "csv"
+    schema = ", ".join(f"{c} string" for c in ev.CSV_FIELDS) if csv else ev.RAW_SCHEMA
+    reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if source_format == "csv":
+    if csv:
         reader = reader.option("header", True).option("mode", "PERMISSIVE")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.format(source_format).load(source)
+    if csv:
+        stream = stream.select(
+            F.lit(None).cast("bigint").alias("row_id"),
+            F.col("_metadata.file_name").alias("source_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            *ev.CSV_FIELDS,
+        )
     writer = (
         stream.writeStream.foreachBatch(upsert_batch(spark, mart_root, quarantine_root))
         .option("checkpointLocation", checkpoint)
