@@ -101,13 +101,15 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     return parse_rows(raw).where(F.size("reasons") == 0).drop("reasons")
 
 
-def latest_per_vehicle(parsed: DataFrame) -> DataFrame:
+def latest_per_vehicle(parsed: DataFrame, columns=MART_COLUMNS) -> DataFrame:
     """One row per vehicle: its accepted row with the greatest (modified_at, source_file, line_no).
 
     Rejected rows get a NULL ordering, which ``max_by`` skips, so no filter is needed ahead
     of the aggregation (a filter there would evaluate every parsing rule a second time).
+    Only ``columns`` are carried through the shuffle: the optimizer cannot prune fields of
+    the picked struct, so a panel asks for the columns it uses and the scan reads no more.
     """
-    payload = [c for c in (*MART_COLUMNS, "_source_file", "_line_no") if c != "dol_vehicle_id"]
+    payload = [c for c in (*columns, "_source_file", "_line_no") if c != "dol_vehicle_id"]
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     if "reasons" in parsed.columns:
         order = F.when(F.size("reasons") == 0, order)
@@ -117,8 +119,10 @@ def latest_per_vehicle(parsed: DataFrame) -> DataFrame:
     )
 
 
-def mart(raw: DataFrame) -> DataFrame:
-    return latest_per_vehicle(parse_rows(raw)).select(*MART_COLUMNS)
+def mart(raw: DataFrame, columns=MART_COLUMNS) -> DataFrame:
+    """The EV mart (one row per vehicle), restricted to ``columns``."""
+    cols = ["dol_vehicle_id", *[c for c in columns if c != "dol_vehicle_id"]]
+    return latest_per_vehicle(parse_rows(raw), cols).select(*[c for c in MART_COLUMNS if c in cols])
 
 
 def validation_rejects(raw: DataFrame) -> DataFrame:
@@ -282,8 +286,8 @@ def raw_of(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ev_rows")
 
 
-def mart_of(spark: SparkSession, root: str) -> DataFrame:
-    return mart(raw_of(spark, root))
+def mart_of(spark: SparkSession, root: str, columns=MART_COLUMNS) -> DataFrame:
+    return mart(raw_of(spark, root), columns)
 
 
 def ev_csv_ingest(spark, root):
@@ -305,31 +309,31 @@ def ev_field_availability(spark, root):
 
 
 def ev_adoption_growth(spark, root):
-    return adoption_growth(mart_of(spark, root))
+    return adoption_growth(mart_of(spark, root, ("model_year",)))
 
 
 def ev_range_by_model_year(spark, root):
-    return range_by_model_year(mart_of(spark, root))
+    return range_by_model_year(mart_of(spark, root, ("model_year", "electric_range")))
 
 
 def ev_top_makes(spark, root):
-    return top_makes(mart_of(spark, root))
+    return top_makes(mart_of(spark, root, ("make",)))
 
 
 def ev_county_share(spark, root):
-    return county_share(mart_of(spark, root))
+    return county_share(mart_of(spark, root, ("county",)))
 
 
 def ev_type_by_model_year(spark, root):
-    return type_by_model_year(mart_of(spark, root))
+    return type_by_model_year(mart_of(spark, root, ("model_year", "ev_type")))
 
 
 def ev_range_histogram(spark, root):
-    return range_histogram(mart_of(spark, root))
+    return range_histogram(mart_of(spark, root, ("electric_range",)))
 
 
 def ev_range_quantiles_approx(spark, root):
-    return range_quantiles_approx(mart_of(spark, root))
+    return range_quantiles_approx(mart_of(spark, root, ("make", "electric_range")))
 
 
 def ev_incremental_load(spark, root, watermark: dt.datetime | None = None):

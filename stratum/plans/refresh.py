@@ -117,7 +117,7 @@ def row_counts(docs: DataFrame, wells_mart: DataFrame, obs: DataFrame, ev_raw: D
         docs.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("well_docs").alias("dataset"), "rows"),
         wells_mart.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("well_mart").alias("dataset"), "rows"),
         indicators.mart(obs).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("indicator_mart").alias("dataset"), "rows"),
-        ev.mart(ev_raw).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("ev_mart").alias("dataset"), "rows"),
+        ev.mart(ev_raw, ("dol_vehicle_id",)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("ev_mart").alias("dataset"), "rows"),
     ]
     out = parts[0]
     for p in parts[1:]:
