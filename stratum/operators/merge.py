@@ -1,9 +1,15 @@
-"""Upsert of a batch into a keyed table, as one full outer join.
+"""Upserts of a batch into a keyed table.
 
 A matched row takes every source column (NULLs included) but keeps its stored surrogate id;
 an unmatched source row gets a fresh id above every stored one; stored rows without a match
 pass through untouched.  Nothing is deleted.  The result is written as a new snapshot by the
-caller, so the join never reads and overwrites the same files.
+caller, so the plan never reads and overwrites the same files.
+
+The stored table is usually far larger than a batch, so neither merge joins it whole with
+the batch: untouched rows are the stored rows anti-joined with the batch keys, and only
+stored rows whose key is in the batch take part in the merge.  Both joins have the batch
+keys on the build side, which the planner broadcasts when their measured size is small
+(otherwise they are sort-merge joins), so the stored table is streamed, not shuffled.
 """
 
 from __future__ import annotations
@@ -21,27 +27,30 @@ def upsert(
     id_col: str | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Merge ``source`` into ``target`` on ``keys`` and return the merged table.
+    """Merge ``source`` (unique per key) into ``target`` on ``keys``; return the merged table.
 
     ``columns`` fixes the output order (default: the target's).  ``id_col`` names a surrogate
     id kept from the target; new rows get ``max(id) + 1 + monotonically_increasing_id()``,
     unique and unused by any stored row.
     """
+    keys = list(keys)
     columns = list(columns or target.columns)
     data_cols = [c for c in columns if c not in keys and c != id_col]
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in columns if c not in keys], F.lit(True).alias("_in_t"))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in data_cols], F.lit(True).alias("_in_s"))
-    joined = t.join(s, list(keys), "full_outer")
-    from_source = F.col("_in_s").isNotNull()
-    out = {k: F.col(k) for k in keys}
-    for c in data_cols:
-        out[c] = F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
-    if id_col is not None:
-        base = target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
-        joined = joined.crossJoin(F.broadcast(base))
-        fresh = F.col("_base") + F.lit(1) + F.monotonically_increasing_id()
-        out[id_col] = F.when(F.col("_in_t").isNotNull(), F.col(f"_t_{id_col}")).otherwise(fresh)
-    return joined.select(*[out[c].alias(c) for c in columns])
+    src = source.select(*keys, *data_cols)
+    src_keys = src.select(*keys)
+    untouched = target.join(src_keys, keys, "left_anti").select(*columns)
+    if id_col is None:
+        return untouched.unionByName(src.select(*columns))
+    stored_ids = target.select(*keys, id_col).join(src_keys, keys, "left_semi")
+    base = target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
+    fresh = F.col("_base") + F.lit(1) + F.monotonically_increasing_id()
+    incoming = (
+        src.join(stored_ids, keys, "left")
+        .crossJoin(F.broadcast(base))
+        .withColumn(id_col, F.coalesce(F.col(id_col), fresh))
+        .select(*columns)
+    )
+    return untouched.unionByName(incoming)
 
 
 def newer_wins(
@@ -50,10 +59,17 @@ def newer_wins(
     """Merge keeping, per key, whichever row has the greater ``order_cols`` tuple.
 
     Used for streams and incremental loads: a late row never replaces a newer stored one,
-    and re-applying the same batch changes nothing.
+    and re-applying the same batch changes nothing.  Only stored rows whose key occurs in
+    the batch are aggregated with it; the rest pass through.
     """
-    both = target.select(*source.columns).unionByName(source)
-    payload = [c for c in both.columns if c not in keys]
+    keys = list(keys)
+    cols = list(source.columns)
+    stored = target.select(*cols)
+    src_keys = source.select(*keys).distinct()
+    untouched = stored.join(src_keys, keys, "left_anti")
+    competing = stored.join(src_keys, keys, "left_semi").unionByName(source)
+    payload = [c for c in cols if c not in keys]
     order = F.struct(*[F.col(c) for c in order_cols])
-    picked = both.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*source.columns)
+    picked = competing.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
+    winners = picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*cols)
+    return untouched.unionByName(winners)
