@@ -34,6 +34,11 @@ def finite(c: Column) -> Column:
     return F.when(F.abs(c) != F.lit(float("inf")), c)
 
 
+def truncate_integer(text: Column) -> Column:
+    """Integer part (toward zero) of a decimal text, e.g. -3.9 gives -3; NULL for junk."""
+    return parse_number(text).try_cast("bigint")
+
+
 def in_range(c: Column, lo: float, hi: float) -> Column:
     """The value when ``lo <= c <= hi`` (bounds inclusive), else NULL."""
     return F.when(c.between(lo, hi), c)

@@ -249,7 +249,7 @@ def read_api(spark: SparkSession, url: str, **options) -> DataFrame:
     from stratum.sources.paged_api import PagedApiSource
 
     spark.dataSource.register(PagedApiSource)
-    reader = spark.read.format("paged_api").option("url", url).option("paging", "page")
+    reader = spark.read.format("paged_api").option("url", url)
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions import bins, fmt, numbers
+from stratum.functions import bins, fmt
 from stratum.operators import stats
 from stratum.session import new_run_folder, read_table
 

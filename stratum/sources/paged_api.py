@@ -62,17 +62,18 @@ class PageRange(InputPartition):
 
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
+        # Spark hands options over with lower-cased keys; accept either spelling.
+        options = {k.lower(): v for k, v in options.items()}
         self.url = options["url"]
-        self.paging = options.get("paging", "page")
-        self.page_size = int(options.get("pageSize", "500"))
-        self.first_page = int(options.get("firstPage", "1"))
+        self.page_size = int(options.get("pagesize", "500"))
+        self.first_page = int(options.get("firstpage", "1"))
         self.retries = int(options.get("retries", "3"))
         self.backoff = float(options.get("backoff", "0.5"))
         self.timeout = float(options.get("timeout", "60"))
         self.pacing = float(options.get("pacing", "0"))
-        self.per_partition = int(options.get("pagesPerPartition", "8"))
+        self.per_partition = int(options.get("pagesperpartition", "8"))
         self.pages = int(options["pages"]) if "pages" in options else None
-        self.count_url = options.get("countUrl")
+        self.count_url = options.get("counturl")
 
     def _url(self, index: int) -> str:
         page = self.first_page + index
@@ -130,6 +131,11 @@ class PagedApiReader(DataSourceReader):
 
 
 def _record_count(body: str) -> int:
+    """Records on a page: JSON features, page-number records or XML features."""
+    if body.lstrip().startswith("<"):
+        from stratum.sources.pages import parse_xml
+
+        return len(parse_xml(body) or [])
     try:
         doc = json.loads(body)
     except ValueError:

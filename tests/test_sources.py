@@ -7,6 +7,8 @@ import csv
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from stratum.plans import ev, indicators
 from stratum.sources import csv_drops, paged_api
 
@@ -69,3 +71,30 @@ def test_page_number_api_to_indicator_mart(spark, tmp_path):
     assert obs.count() == 5
     m = {(r["country_id"], r["year"]): r["value"] for r in indicators.mart(obs).collect()}
     assert m == {("C1", 2020): 9.0, ("C2", 2020): 2.0, ("C1", 2021): 3.0, ("C3", 2021): None}
+
+
+def _xml_page(start, n):
+    feats = "".join(f"<Feature><Attributes><WELL_ID>W{start + i}</WELL_ID></Attributes></Feature>" for i in range(n))
+    return f"<FeatureSet><Features>{feats}</Features></FeatureSet>"
+
+
+def test_offset_paging_with_and_without_a_count(spark, tmp_path):
+    from stratum.sources import pages as P
+
+    for offset, n in ((0, 3), (3, 3), (6, 1)):
+        (tmp_path / f"xml-{offset}.xml").write_text(_xml_page(offset, n))
+    (tmp_path / "count.json").write_text(json.dumps({"count": 7}))
+    spark.dataSource.register(paged_api.PagedApiSource)
+    url = "file://" + os.path.join(str(tmp_path), "xml-{offset}.xml")
+    planned = (spark.read.format("paged_api").option("url", url).option("pageSize", 3)
+               .option("countUrl", "file://" + str(tmp_path / "count.json")).option("pagesPerPartition", 1).load())
+    sequential = spark.read.format("paged_api").option("url", url).option("pageSize", 3).load()
+    for pages in (planned, sequential):
+        rows = sorted((r["page_offset"], r["http_status"]) for r in pages.collect())
+        assert rows == [(0, 200), (3, 200), (6, 200)]
+        staged = pages.select(
+            F.col("page_no").cast("bigint").alias("page_id"), F.lit(1).cast("bigint").alias("run_id"),
+            F.lit("xml").alias("format"), "page_offset", "page_size", "http_status", "body",
+        )
+        summary = P.stop_summary(P.page_reads(P.parse_pages(staged))).first()
+        assert (summary["pages_read"], summary["records_read"], summary["stop_reason"]) == (3, 7, "short_page")
