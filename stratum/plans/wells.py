@@ -5,7 +5,7 @@ Staged documents (``well_docs``) carry ``attrs`` as ``array<struct<key, kind, te
 and range-checks values, keeps the first document per cleaned id, validates, scores, and
 keeps the last document per stored (100-character) id before merging into the mart.
 
-Order matters and follows the loader this replaces: ids are resolved and deduplicated
+Order matters: ids are resolved and deduplicated
 before anything else, flags are taken before defaults are filled, and the completeness
 score is taken after them.  Everything is one DataFrame plan: the only shuffles are the
 first-per-id aggregation, the last-per-stored-id aggregation and the merge join.

@@ -9,6 +9,8 @@ published snapshot records the batch id, so a replayed batch after a restart is
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,12 @@ def upsert_batch(spark: SparkSession, mart_root: str, quarantine_root: str):
         if info.get("batch_id") is not None and int(info["batch_id"]) >= batch_id:
             return
         parsed = ev.parse_rows(batch)
-        parsed.where(F.size("reasons") > 0).select(
-            "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
-        ).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+        # A replayed batch has the same rows; its quarantine is written once, never replaced.
+        done = f"{quarantine_root}/batch={batch_id}"
+        if not table.path_exists(f"{done}/_SUCCESS"):
+            parsed.where(F.size("reasons") > 0).select(
+                "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
+            ).write.mode("errorifexists").parquet(done if not table.path_exists(done) else f"{done}-{uuid.uuid4().hex[:8]}")
         newest = ev.latest_per_vehicle(parsed)
         merged = ev.upsert_versions(table, newest)
         table.publish(merged.select(*ev.MART_COLUMNS, "_source_file", "_line_no"), {"batch_id": batch_id})
