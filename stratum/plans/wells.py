@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import bins, fields, numbers, text
@@ -226,15 +226,25 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepared_first_rows(docs: DataFrame) -> DataFrame:
+def prepared_first_rows(docs: DataFrame, observation=None) -> DataFrame:
     """Every resolved field of the first document per cleaned id.
 
     Documents are resolved before the first-per-id aggregation, so that filters on derived
     columns (such as the validation reasons) sit above the aggregate and are never rewritten
     into the resolution rules; the aggregate also shuffles compact typed values instead of
     raw attribute arrays, and pre-combines a hot id inside each input task.
+
+    With an ``Observation``, the raw document counters (total, missing ids, keyed rows) are
+    collected while the first action over the result runs, without a second pass.
     """
     ids = clean_id(docs.select("ingest_seq", "attrs", "geometry"))
+    if observation is not None:
+        ids = ids.observe(
+            observation,
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
+            F.count("well_id").alias("keyed"),
+        )
     resolved = resolve_documents(ids.where(F.col("well_id").isNotNull())).select(*PREPARED_COLUMNS)
     return dedupe.first_per_key(resolved, ["well_id"], F.col("ingest_seq")).select(*PREPARED_COLUMNS)
 
@@ -280,14 +290,24 @@ def validation_rejects(docs: DataFrame) -> DataFrame:
 # ---- counters, batch and derived reports ----------------------------------------------
 
 
-def counters_from(docs: DataFrame, prepared: DataFrame) -> DataFrame:
-    """The ten run counters from the raw documents and their prepared first rows."""
-    ids = clean_id(docs.select("attrs")).select("well_id")
-    raw = ids.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
-        F.count("well_id").alias("_keyed"),
-    )
+def counters_from(docs: DataFrame | None, prepared: DataFrame, observed: dict | None = None) -> DataFrame:
+    """The ten run counters from the raw documents and their prepared first rows.
+
+    ``observed`` holds raw counters already collected by an ``Observation``; without it the
+    documents are scanned for them.
+    """
+    if observed is not None:
+        raw = prepared.sparkSession.createDataFrame(
+            [(observed["total"], observed["missing_well_id"], observed["keyed"])],
+            "total bigint, missing_well_id bigint, _keyed bigint",
+        )
+    else:
+        ids = clean_id(docs.select("attrs")).select("well_id")
+        raw = ids.agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
+            F.count("well_id").alias("_keyed"),
+        )
     rejected = F.size("reasons") > 0
     firsts = prepared.agg(
         F.count(F.lit(1)).alias("_firsts"),
@@ -394,12 +414,13 @@ def refresh_mart(
         seed = initial_mart if initial_mart is not None else spark.createDataFrame([], MART_SCHEMA)
         table.publish(seed.select(*MART_COLUMNS))
     prepared_path = f"{work_folder}/prepared"
-    prepared_first_rows(docs).write.mode("errorifexists").parquet(prepared_path)
+    raw_counts = Observation("raw_documents")
+    prepared_first_rows(docs, raw_counts).write.mode("errorifexists").parquet(prepared_path)
     prepared = spark.read.parquet(prepared_path)
     prepared.where(F.size("reasons") > 0).select("ingest_seq", "well_id", "reasons").write.mode(
         "errorifexists"
     ).parquet(f"{work_folder}/quarantine")
-    counters_from(docs, prepared).write.mode("errorifexists").parquet(f"{work_folder}/counters")
+    counters_from(None, prepared, raw_counts.get).write.mode("errorifexists").parquet(f"{work_folder}/counters")
     batch = batch_from(prepared, run_time(processed_at))
     if batch.isEmpty():
         return table.read()
