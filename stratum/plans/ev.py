@@ -197,6 +197,25 @@ def county_share(m: DataFrame) -> DataFrame:
     return stats.shares(m, "county", "vehicles")
 
 
+# Several serving utilities are joined into one field by this separator.
+UTILITY_SEPARATOR = r"\|\|"
+
+
+def utility_share(m: DataFrame) -> DataFrame:
+    """Vehicles served per electric utility (a vehicle counts once for each of its
+    utilities) and the percent of vehicles with a utility that each one serves."""
+    names = F.array_distinct(
+        F.transform(F.split("electric_utility", UTILITY_SEPARATOR), lambda u: text.blank_to_null(u))
+    )
+    served = m.where(F.col("electric_utility").isNotNull()).select(F.explode(names).alias("utility"))
+    # Each vehicle lists a utility at most once, so a plain (map-side combined) count suffices.
+    counts = served.where(F.col("utility").isNotNull()).groupBy("utility").agg(F.count(F.lit(1)).alias("vehicles"))
+    total = m.where(F.col("electric_utility").isNotNull()).agg(F.count(F.lit(1)).alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "utility", "vehicles", (F.col("vehicles") * F.lit(100.0) / F.col("_total")).alias("pct")
+    )
+
+
 def type_by_model_year(m: DataFrame) -> DataFrame:
     return (
         m.where(F.col("model_year").isNotNull() & F.col("ev_type").isNotNull())
@@ -328,6 +347,10 @@ def ev_type_by_model_year(spark, root):
     return type_by_model_year(mart_of(spark, root, ("model_year", "ev_type")))
 
 
+def ev_utility_share(spark, root):
+    return utility_share(mart_of(spark, root, ("electric_utility",)))
+
+
 def ev_range_histogram(spark, root):
     return range_histogram(mart_of(spark, root, ("electric_range",)))
 

@@ -95,3 +95,12 @@ bins AS (
 )
 SELECT bin, bin_lo, bin_hi, count(v.x) AS vehicles
 FROM bins LEFT JOIN v ON v.x >= bin_lo AND (v.x < bin_hi OR (bin = 19 AND v.x <= bin_hi)) GROUP BY ALL"""
+
+UTILITY_SHARE_SQL = f"""WITH {PARSED},
+served AS (
+  SELECT dol_vehicle_id, nullif(regexp_replace(u, '^{_WS}+|{_WS}+$', '', 'g'), '') AS utility
+  FROM mart, unnest(string_split(electric_utility, '||')) t(u) WHERE electric_utility IS NOT NULL
+)
+SELECT utility, count(DISTINCT dol_vehicle_id) AS vehicles,
+  100.0 * count(DISTINCT dol_vehicle_id) / (SELECT count(*) FROM mart WHERE electric_utility IS NOT NULL) AS pct
+FROM served WHERE utility IS NOT NULL GROUP BY utility"""

@@ -202,6 +202,16 @@ def region_means(m: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def income_group_means(m: DataFrame, countries: DataFrame) -> DataFrame:
+    """Mean indicator value per income level and year over member countries reporting it."""
+    joined = m.join(member_countries(countries).select("country_id", "income_level"), "country_id")
+    return (
+        joined.groupBy("income_level", "indicator_id", "year")
+        .agg(F.count("value").alias("countries"), F.avg("value").alias("mean_value"))
+        .where(F.col("countries") >= 1)
+    )
+
+
 # ---- API pages to records ------------------------------------------------------------
 
 # One API record: indicator and country as {id, value}, the year as text, the value.
@@ -324,5 +334,9 @@ def indicator_trend_slope(spark, root):
     return trend_slope(mart_of(spark, root))
 
 
+def indicator_income_group_means(spark, root):
+    return income_group_means(mart_of(spark, root), countries_of(spark, root))
+
+
 def indicator_region_means(spark, root):
     return region_means(mart_of(spark, root), countries_of(spark, root))

@@ -77,3 +77,7 @@ FROM mart WHERE value IS NOT NULL GROUP BY country_id, indicator_id HAVING count
 REGION_MEANS_SQL = f"""WITH {MART}
 SELECT region, indicator_id, year, count(value) AS countries, avg(value) AS mean_value
 FROM mart JOIN members USING (country_id) GROUP BY ALL HAVING count(value) >= 1"""
+
+INCOME_GROUP_MEANS_SQL = f"""WITH {MART}
+SELECT income_level, indicator_id, year, count(value) AS countries, avg(value) AS mean_value
+FROM mart JOIN members USING (country_id) GROUP BY ALL HAVING count(value) >= 1"""
