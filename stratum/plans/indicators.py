@@ -293,7 +293,8 @@ def mart_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def countries_of(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "countries")
+    """The fixed country list; small, so it is read as is and broadcast by the planner."""
+    return spark.read.parquet(f"{root.rstrip('/')}/countries.parquet")
 
 
 def indicator_ingest(spark, root):
@@ -314,7 +315,7 @@ def indicator_gdp_population_correlation(spark, root):
 
 
 def indicator_country_year_pivot(spark, root):
-    ids = pivot_ids(read_table(spark, root, "indicators"))
+    ids = pivot_ids(spark.read.parquet(f"{root.rstrip('/')}/indicators.parquet"))
     return country_year_pivot(mart_of(spark, root), ids)
 
 
