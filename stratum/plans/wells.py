@@ -420,10 +420,11 @@ def refresh_mart(
     prepared.where(F.size("reasons") > 0).select("ingest_seq", "well_id", "reasons").write.mode(
         "errorifexists"
     ).parquet(f"{work_folder}/quarantine")
-    counters_from(None, prepared, raw_counts.get).write.mode("errorifexists").parquet(f"{work_folder}/counters")
-    batch = batch_from(prepared, run_time(processed_at))
-    if batch.isEmpty():
+    counters_path = f"{work_folder}/counters"
+    counters_from(None, prepared, raw_counts.get).write.mode("errorifexists").parquet(counters_path)
+    if spark.read.parquet(counters_path).first()["valid"] == 0:
         return table.read()
+    batch = batch_from(prepared, run_time(processed_at))
     merged = merge_into_mart(table.read(), batch)
     return table.publish(merged, {"source": "wells_mart_refresh"})
 
