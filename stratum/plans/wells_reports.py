@@ -332,6 +332,16 @@ def yield_category_counts(mart: DataFrame) -> DataFrame:
     return stats.rank_rows(counts, [F.col("wells").desc(), F.col("yield_category").asc_nulls_last()])
 
 
+def drill_decade_counts(mart: DataFrame) -> DataFrame:
+    """Wells per drill decade (1900 for 1900-1909), for the drilling-history panel."""
+    decade = (F.floor(F.col("drill_year") / 10) * 10).cast("int")
+    return (
+        mart.where(F.col("drill_year").isNotNull())
+        .groupBy(decade.alias("decade"))
+        .agg(F.count(F.lit(1)).alias("wells"))
+    )
+
+
 def quality_summary(mart: DataFrame) -> DataFrame:
     return mart.agg(
         F.count(F.lit(1)).alias("total"),
@@ -363,6 +373,7 @@ PANELS = {
     "correlation_heatmap": depth_bin_yield_pivot,
     "quality_histogram": completeness_histogram,
     "quality_fields": field_availability,
+    "drill_decades": drill_decade_counts,
     "insights": insights,
 }
 
@@ -490,6 +501,10 @@ def wells_yield_category_counts(spark, root):
     return yield_category_counts(mart_of(spark, root))
 
 
+def wells_drill_decade_counts(spark, root):
+    return drill_decade_counts(mart_of(spark, root))
+
+
 def wells_quality_summary(spark, root):
     return quality_summary(mart_of(spark, root))
 

@@ -177,3 +177,6 @@ QUALITY_SUMMARY_SQL = """SELECT count(*) AS total, round(avg(CAST(data_completen
   count(*) FILTER (WHERE has_yield_data) AS with_yield, count(*) FILTER (WHERE has_depth_data) AS with_depth,
   count(*) FILTER (WHERE has_location_data) AS with_location
 FROM well_mart"""
+
+DRILL_DECADE_COUNTS_SQL = """SELECT CAST(floor(drill_year / 10) * 10 AS INTEGER) AS decade, count(*) AS wells
+FROM well_mart WHERE drill_year IS NOT NULL GROUP BY 1"""

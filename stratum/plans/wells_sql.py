@@ -218,3 +218,6 @@ kept AS (
 )
 SELECT county, count(*) AS wells, CAST(row_number() OVER (ORDER BY count(*) DESC, county) AS INTEGER) AS rank
 FROM kept GROUP BY county ORDER BY wells DESC, county LIMIT 10"""
+
+KEY_SPELLINGS_SQL = """SELECT key, count(*) AS docs FROM (SELECT DISTINCT ingest_seq, unnest(attrs).key AS key FROM well_docs)
+GROUP BY key"""
