@@ -378,14 +378,28 @@ PANELS = {
 }
 
 
-def write_reports(mart: DataFrame, folder: str) -> DataFrame:
-    """Write every panel as its own Parquet table under ``folder``; return the panel index."""
+# Panels are independent jobs; this many are submitted at a time so they share the cluster.
+CONCURRENT_PANELS = 4
+
+
+def write_reports(mart: DataFrame, folder: str, concurrency: int = CONCURRENT_PANELS) -> DataFrame:
+    """Write every panel as its own Parquet table under ``folder``; return the panel index.
+
+    The panels read the same mart and nothing else, so their jobs are submitted from a few
+    threads and run side by side; any failed panel fails the call.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = mart.sparkSession
-    rows = []
-    for name, build in PANELS.items():
+
+    def write(item):
+        name, build = item
         path = f"{folder}/{name}"
         build(mart).write.mode("errorifexists").parquet(path)
-        rows.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        rows = list(pool.map(write, PANELS.items()))
     return spark.createDataFrame(rows, "panel string, path string")
 
 
