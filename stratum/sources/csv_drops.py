@@ -36,7 +36,7 @@ def read_csv_drops(spark: SparkSession, path: str, fields: Sequence[str], header
     numbered = files.select("source_file").distinct().withColumn(
         "_file_no", F.dense_rank().over(Window.orderBy("source_file"))
     )
-    return parsed.join(F.broadcast(numbered), "source_file").select(
+    return parsed.join(numbered, "source_file").select(
         (F.col("_file_no") * F.lit(FILE_STRIDE) + F.col("line_no")).alias("row_id"),
         "source_file",
         "line_no",

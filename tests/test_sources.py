@@ -98,3 +98,21 @@ def test_offset_paging_with_and_without_a_count(spark, tmp_path):
         )
         summary = P.stop_summary(P.page_reads(P.parse_pages(staged))).first()
         assert (summary["pages_read"], summary["records_read"], summary["stop_reason"]) == (3, 7, "short_page")
+
+
+def test_fetched_run_is_staged_from_json_when_xml_is_short(spark, tmp_path, scratch):
+    from stratum.plans import staging
+    from stratum.sources import pages as P
+
+    # Made-up service pages: XML yields 4 records, JSON two pages of 3 and 2.
+    (tmp_path / "xml-0.xml").write_text(_xml_page(0, 4))
+    for offset, n in ((0, 3), (3, 2)):
+        feats = [{"attributes": {"WELL_ID": f"J{offset + i}"}, "geometry": {"x": 1.5, "y": 2}} for i in range(n)]
+        (tmp_path / f"json-{offset}.json").write_text(json.dumps({"features": feats}))
+    pages = staging.fetch_run_pages(
+        spark, 7, "file://" + str(tmp_path) + "/xml-{offset}.xml", "file://" + str(tmp_path) + "/json-{offset}.json",
+        xml_page_size=10, json_page_size=3,
+    )
+    staged = P.staging_view(P.refresh_staging(spark, pages, f"{scratch}/staging", f"{scratch}/work"))
+    rows = sorted((r["format"], r["attrs"]["WELL_ID"], r["geom_x"]) for r in staged.collect())
+    assert rows == [("json", f"J{i}", "1.5") for i in range(5)]
