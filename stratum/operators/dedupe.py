@@ -18,17 +18,23 @@ MISSING_KEY = "missing_key"
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Column, pick) -> DataFrame:
+    """One row per non-NULL key, chosen by ``pick`` (``min_by``/``max_by``) on ``order``.
+
+    Rows with a NULL key get a NULL ordering, which the aggregate skips, instead of being
+    filtered out first: a filter on a computed key would be pushed into the scan and the
+    key's expression evaluated twice per row.  Their group yields no row.
+    """
     payload = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*payload), order).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
+    keyed = None
+    for k in keys:
+        keyed = F.col(k).isNotNull() if keyed is None else keyed & F.col(k).isNotNull()
+    picked = df.groupBy(*keys).agg(pick(F.struct(*payload), F.when(keyed, order)).alias("_row"))
+    return picked.where(F.col("_row").isNotNull()).select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The row with the smallest ``order`` for each key (rows with a NULL key are dropped)."""
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return _pick(df.where(cond), keys, order, F.min_by)
+    return _pick(df, keys, order, F.min_by)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -36,10 +42,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame
 
     ``order`` may be a struct to break ties on further columns.
     """
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return _pick(df.where(cond), keys, order, F.max_by)
+    return _pick(df, keys, order, F.max_by)
 
 
 def tag_first_occurrence(df: DataFrame, key: str, order: str, status: str = "status") -> DataFrame:

@@ -245,7 +245,7 @@ def prepared_first_rows(docs: DataFrame, observation=None) -> DataFrame:
             F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
             F.count("well_id").alias("keyed"),
         )
-    resolved = resolve_documents(ids.where(F.col("well_id").isNotNull())).select(*PREPARED_COLUMNS)
+    resolved = resolve_documents(ids).select(*PREPARED_COLUMNS)
     return dedupe.first_per_key(resolved, ["well_id"], F.col("ingest_seq")).select(*PREPARED_COLUMNS)
 
 
