@@ -1,5 +1,6 @@
 """Staging summaries against plain-Python versions; refresh jobs end to end."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,14 +9,28 @@ from stratum.plans import refresh, staging, wells, wells_reports
 from stratum.sources.snapshots import SnapshotTable
 
 
-def test_staging_preview_is_the_first_fields_of_the_first_documents(spark, small_dir):
+def _folders(data_root):
+    return [os.path.join(data_root, f) for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root, f))]
+
+
+def test_staging_preview_is_the_first_fields_of_the_first_documents(spark, data_root):
+    for small_dir in _folders(data_root):
+        _check_preview(spark, small_dir)
+
+
+def _check_preview(spark, small_dir):
     docs = sorted(spark.read.parquet(f"{small_dir}/well_docs.parquet").collect(), key=lambda r: r["ingest_seq"])[:3]
     want = [(d["ingest_seq"], i + 1, e["key"], e["kind"], e["text"]) for d in docs for i, e in enumerate(d["attrs"][:10])]
     got = sorted(tuple(r) for r in staging.wells_staging_preview(spark, small_dir).collect())
     assert got == sorted(want)
 
 
-def test_staging_profile_matches_python(spark, small_dir):
+def test_staging_profile_matches_python(spark, data_root):
+    for small_dir in _folders(data_root):
+        _check_profile(spark, small_dir)
+
+
+def _check_profile(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/well_docs.parquet").collect()
     field = next(
         k for k in staging.PROFILE_CANDIDATES
