@@ -58,14 +58,6 @@ def right_closed_class(c: Column, edges: Sequence[float], labels: Sequence[str])
     return expr.otherwise(F.lit(labels[len(edges) - 1]))
 
 
-def right_closed_order(c: Column, edges: Sequence[float]) -> Column:
-    """1-based class number matching :func:`right_closed_class`."""
-    expr = F.when(c.isNull() | (c <= F.lit(edges[0])), F.lit(None).cast("int"))
-    for i, edge in enumerate(edges[1:], start=1):
-        expr = expr.when(c <= F.lit(edge), F.lit(i))
-    return expr.otherwise(F.lit(len(edges)))
-
-
 def class_table(spark: SparkSession, labels: Sequence[str], label_col: str) -> DataFrame:
     """The fixed list of class labels with their 1-based order, to keep empty classes."""
     return spark.createDataFrame(

@@ -20,10 +20,6 @@ def entry(entries: Column, key: str) -> Column:
     return F.get(F.filter(entries, lambda e: e["key"] == F.lit(key)), 0)
 
 
-def has_entry(entries: Column, key: str) -> Column:
-    return F.exists(entries, lambda e: e["key"] == F.lit(key))
-
-
 def is_truthy(e: Column) -> Column:
     """A value a Python ``or`` chain would accept: a non-zero number or a non-empty string."""
     number = e["text"].try_cast("double")

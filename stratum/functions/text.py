@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Any run of Unicode white space, including the ASCII separators U+001C..U+001F that
 # Python's str.split() also treats as white space.
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
-EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 # The same white space as characters, for trimming without a regular expression:
 # tab, newline, vertical tab, form feed, carriage return, U+001C..U+001F, space, U+0085,

@@ -97,10 +97,6 @@ def parse_rows(raw: DataFrame) -> DataFrame:
     return typed
 
 
-def accepted_rows(raw: DataFrame) -> DataFrame:
-    return parse_rows(raw).where(F.size("reasons") == 0).drop("reasons")
-
-
 def latest_per_vehicle(parsed: DataFrame, columns=MART_COLUMNS) -> DataFrame:
     """One row per vehicle: its accepted row with the greatest (modified_at, source_file, line_no).
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,15 +53,3 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the work root for one job run."""
     root = work_root(spark)
     return f"{root}/stratum-runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

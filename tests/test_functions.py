@@ -92,3 +92,8 @@ def test_bands_and_classes(spark, value, band, depth_class):
 def test_grades(spark):
     df = spark.createDataFrame([(80.0,), (80.1,), (50.0,), (50.1,), (None,)], "p double")
     assert [r[0] for r in df.select(bins.grade(F.col("p"))).collect()] == ["orange", "green", "red", "orange", "red"]
+
+
+def test_truncate_integer(spark):
+    values = ["-3.9", "3.9", "12", "1e3", "junk", None]
+    assert _eval(spark, values, numbers.truncate_integer) == [-3, 3, 12, 1000, None, None]
