@@ -226,7 +226,7 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepared_first_rows(docs: DataFrame, observation=None) -> DataFrame:
+def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLUMNS) -> DataFrame:
     """Every resolved field of the first document per cleaned id.
 
     Documents are resolved before the first-per-id aggregation, so that filters on derived
@@ -235,8 +235,11 @@ def prepared_first_rows(docs: DataFrame, observation=None) -> DataFrame:
     raw attribute arrays, and pre-combines a hot id inside each input task.
 
     With an ``Observation``, the raw document counters (total, missing ids, keyed rows) are
-    collected while the first action over the result runs, without a second pass.
+    collected while the first action over the result runs, without a second pass.  Only
+    ``columns`` are carried through the aggregation (the optimizer cannot prune fields of the
+    picked struct), so a query that needs a few fields evaluates only their rules.
     """
+    cols = ["ingest_seq", "well_id", *[c for c in columns if c not in ("ingest_seq", "well_id")]]
     ids = clean_id(docs.select("ingest_seq", "attrs", "geometry"))
     if observation is not None:
         ids = ids.observe(
@@ -245,46 +248,54 @@ def prepared_first_rows(docs: DataFrame, observation=None) -> DataFrame:
             F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
             F.count("well_id").alias("keyed"),
         )
-    resolved = resolve_documents(ids).select(*PREPARED_COLUMNS)
-    return dedupe.first_per_key(resolved, ["well_id"], F.col("ingest_seq")).select(*PREPARED_COLUMNS)
+    resolved = resolve_documents(ids).select(*cols)
+    return dedupe.first_per_key(resolved, ["well_id"], F.col("ingest_seq")).select(*cols)
 
 
 # ---- per-field views over first rows -------------------------------------------------
 
 
+TEXT_COLUMNS = (
+    "ingest_seq", "source_name", "source_type", "county", "townland", "abstraction_purpose",
+    "location_accuracy", "missing_county",
+)
+
+
 def text_fields(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).select(
+    return prepared_first_rows(docs, columns=TEXT_COLUMNS).select(
         "ingest_seq", "source_name", "source_type", "county", "townland", "abstraction_purpose",
         "location_accuracy", "missing_county",
     )
 
 
 def depth_ranges(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).select(
-        "ingest_seq", "hole_depth_m", "depth_to_bedrock_m", "invalid_depth", "has_depth_data"
-    )
+    cols = ("ingest_seq", "hole_depth_m", "depth_to_bedrock_m", "invalid_depth", "has_depth_data")
+    return prepared_first_rows(docs, columns=cols).select(*cols)
 
 
 def yield_band(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).select("ingest_seq", "yield_m3_day", "yield_category", "has_yield_data")
+    cols = ("ingest_seq", "yield_m3_day", "yield_category", "has_yield_data")
+    return prepared_first_rows(docs, columns=cols).select(*cols)
 
 
 def coordinate_check(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).select(
-        "ingest_seq", "coord_x", "coord_y", "has_location_data", "invalid_coordinates"
-    )
+    cols = ("ingest_seq", "coord_x", "coord_y", "has_location_data", "invalid_coordinates")
+    return prepared_first_rows(docs, columns=cols).select(*cols)
 
 
 def completeness_score(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).select("ingest_seq", "data_completeness_score")
+    cols = ("ingest_seq", "data_completeness_score")
+    return prepared_first_rows(docs, columns=cols).select(*cols)
 
 
 def drill_year(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).select("ingest_seq", "drill_year")
+    cols = ("ingest_seq", "drill_year")
+    return prepared_first_rows(docs, columns=cols).select(*cols)
 
 
 def validation_rejects(docs: DataFrame) -> DataFrame:
-    return prepared_first_rows(docs).where(F.size("reasons") > 0).select("ingest_seq", "well_id", "reasons")
+    first = prepared_first_rows(docs, columns=("reasons",))
+    return first.where(F.size("reasons") > 0).select("ingest_seq", "well_id", "reasons")
 
 
 # ---- counters, batch and derived reports ----------------------------------------------
