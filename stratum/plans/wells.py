@@ -334,8 +334,13 @@ def counters_from(docs: DataFrame | None, prepared: DataFrame, observed: dict |
     return out.select(*[F.col(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
 
 
+COUNTER_INPUTS = (
+    "missing_county", "invalid_depth", "invalid_coordinates", "has_yield_data", "has_depth_data", "reasons",
+)
+
+
 def transform_stats(docs: DataFrame) -> DataFrame:
-    return counters_from(docs, prepared_first_rows(docs))
+    return counters_from(docs, prepared_first_rows(docs, columns=COUNTER_INPUTS))
 
 
 def quality_rate(docs: DataFrame) -> DataFrame:
@@ -367,8 +372,10 @@ def truncated_id_collisions(docs: DataFrame) -> DataFrame:
 def raw_top_counties(docs: DataFrame, n: int = 10) -> DataFrame:
     from stratum.operators.stats import group_counts, top_k
 
-    batch = batch_from(prepared_first_rows(docs), F.current_timestamp())
-    counts = group_counts(batch, "county", "wells")
+    first = prepared_first_rows(docs, columns=("county", "reasons"))
+    valid = first.where(F.size("reasons") == 0).select(stored_id(F.col("well_id")).alias("well_id"), "ingest_seq", "county")
+    stored = dedupe.last_per_key(valid, ["well_id"], F.col("ingest_seq"))
+    counts = group_counts(stored, "county", "wells")
     return top_k(counts, [F.col("wells").desc(), F.col("county").asc()], n)
 
 
