@@ -7,32 +7,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_local_roots: dict[str, str] = {}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute an under-partitioned input over the cluster's cores.
-
-    A Parquet file is split by row group, so a small table written as one row group is
-    scanned by a single task and every narrow step after it runs on one core.  When the
-    scan has fewer than half as many partitions as the default parallelism it is spread
-    round-robin; a large input read as many splits is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session without one
-    gets a fresh temporary folder (and the setting is filled in); a cluster session must
-    name a shared folder, because executors cannot see a machine-local path.
+    gets a fresh temporary folder; a cluster session must name a shared folder, because
+    executors cannot see a machine-local path.  The session's settings stay as they are.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -40,16 +28,14 @@ def work_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="stratum-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    application = spark.sparkContext.applicationId
+    if application not in _local_roots:
+        _local_roots[application] = tempfile.mkdtemp(prefix="stratum-")
+    return _local_roots[application]
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the work root for one job run."""
-    root = work_root(spark)
-    return f"{root}/stratum-runs/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{work_root(spark)}/stratum-runs/{label}-{uuid.uuid4().hex[:12]}"
