@@ -43,7 +43,7 @@ def prose(seed, n=30):
 
 
 def test_depleted_documents_go_and_others_with_the_line_stay(spark):
-    shared = "all rights reserved by the owner of these pages and of their many long lines " * 3
+    shared = " ".join(f"boilerplate{i}" for i in range(15))
     rows = [(i, f"{prose(i)}\n{shared}", "s") for i in range(12)]
     rows += [(20, shared + "\nhello", "s"), (21, shared + "\nhello", "other"), (None, shared, None)]
     kept = {r.doc_id: r.kept for r in judge(frame(spark, rows))[0].collect()}
