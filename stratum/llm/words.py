@@ -73,8 +73,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True) -> Words:
-    """Words of ``texts``: longest runs without a separator; ``fold_case`` hashes A-Z like a-z."""
+def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True, apart: bytes = b"") -> Words:
+    """Words of ``texts``: longest runs without a separator; ``fold_case`` hashes A-Z like a-z.
+
+    A last byte that is one of ``apart`` and follows an ASCII letter is a word of its own.
+    """
     data, at = text_buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -86,6 +89,10 @@ def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool
     closes[:-1] &= ~inside[1:]
     edge = at[(at > 0) & (at < len(data))]  # a word never runs on into the next text
     opens[edge], closes[edge - 1] = inside[edge], inside[edge - 1]
+    if apart:
+        own = np.flatnonzero(np.isin(data, np.frombuffer(apart, np.uint8)) & closes & ~opens)
+        own = own[(data[own - 1] | 0x20 >= 0x61) & (data[own - 1] | 0x20 <= 0x7A)]
+        closes[own - 1] = opens[own] = True
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, U64)
