@@ -1,8 +1,8 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles; a document keeps its ``SKETCH`` least ones.  Inverted
-lists of kept values bring similar documents together, the union of two sketches estimates
-their similarity, and every link is confirmed on the full shingle sets.
+lists of the first ``LISTED`` of them bring similar documents together, the union of two
+sketches estimates their similarity, and every link is confirmed on the full shingle sets.
 
 Documents with equal sets are one node.  Long lists never become all their pairs: first
 each member is compared with the list's first one, which joins a group of near copies, and
@@ -24,11 +24,12 @@ from stratum.llm.shared import join_written, written
 from stratum.llm.words import U64, find_words, mix, slices, window_hashes
 from stratum.session import read_table
 
-SKETCH = 32
-MISSED = 1e-9
+SKETCH = 64
+LISTED = 32
+MISSED = 1e-8
 BLOCK = 1000
-NOTHING = np.iinfo(np.int64).max
-FEATURES = "doc_id long, row long, text_hash long, n_shingles long, set_sum long, set_mix long, kept array<long>"
+NOTHING = np.iinfo(np.int32).max
+FEATURES = "doc_id long, row long, text_hash long, n_shingles long, set_sum long, set_mix long, listed array<long>, kept array<int>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -51,7 +52,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def least_shared(similarity: float, sketch: int = SKETCH) -> int:
+def least_shared(similarity: float, sketch: int) -> int:
     """How many of ``sketch`` union values a pair that similar shares, but for a chance below ``MISSED``."""
     tail, shared = 0.0, 0
     while True:
@@ -73,8 +74,9 @@ def document_features(docs: DataFrame, size: int) -> DataFrame:
                     sums = [int(s.sum()) for s in sets]
                     mixed = [int(mix(s.astype(U64)).sum().astype(np.int64)) for s in sets]
                 columns = [part["doc_id"], part["row"], part["text_hash"], pa.array(map(len, sets), pa.int64()), pa.array(sums, pa.int64())]
-                kept = pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(mixed, pa.int64()), kept], names=[x.split()[0] for x in FEATURES.split(", ")])
+                listed = pa.array([s[:LISTED] for s in sets], pa.list_(pa.int64()))
+                kept = pa.array([(s[:SKETCH] >> 32).astype(np.int32) for s in sets], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(mixed, pa.int64()), listed, kept], names=[x.split()[0] for x in FEATURES.split(", ")])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), "text")
     return written(rows.mapInArrow(run, FEATURES), "document-sketches")
@@ -87,10 +89,10 @@ def inverted_lists(nodes: DataFrame, similarity: float) -> DataFrame:
     its rarest ones only, leaving out as many as they must share, less one.  Passages that
     many documents quote thereby bring few of them together.
     """
-    values = nodes.select("node", F.size("kept").alias("n"), F.explode("kept").alias("value"))
+    values = nodes.select("node", F.size("listed").alias("n"), F.explode("listed").alias("value"))
     values = values.join(values.groupBy("value").agg(F.count("*").alias("members")), "value")
     rare = values.groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("all"))
-    shared = F.least(F.lit(least_shared(similarity)), F.ceil(F.lit(similarity) * F.col("n") - 1e-9))
+    shared = F.least(F.lit(least_shared(similarity, LISTED)), F.ceil(F.lit(similarity) * F.col("n") - 1e-9))
     rare = rare.select("node", F.explode(F.slice("all", F.lit(1), (F.col("n") - shared + 1).cast("int"))).alias("x"))
     return written(rare.where("x.members > 1").select("x.value", "node", "x.members"), "inverted-lists")
 
@@ -98,7 +100,7 @@ def inverted_lists(nodes: DataFrame, similarity: float) -> DataFrame:
 def sketch_table(kept: pa.Array) -> np.ndarray:
     """Kept values as rows of equal length, filled up with ``NOTHING``."""
     at = kept.offsets.to_numpy() - kept.offsets[0].as_py()
-    out = np.full((len(kept), SKETCH), NOTHING)
+    out = np.full((len(kept), SKETCH), NOTHING, np.int32)
     size = np.diff(at)
     out[np.repeat(np.arange(len(kept)), size), np.arange(at[-1]) - np.repeat(at[:-1], size)] = kept.flatten().to_numpy()
     return out
@@ -112,7 +114,7 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     shared = ((both[:, 1:] == both[:, :-1]) & inside[:, 1:]).sum(axis=1)
     union = inside.sum(axis=1) - shared
     complete = (a[:, -1] == NOTHING) & (b[:, -1] == NOTHING)
-    least = np.where(complete, similarity - 1e-9, least_shared(similarity) / SKETCH)
+    least = np.where(complete, similarity - 1e-9, least_shared(similarity, SKETCH) / SKETCH)
     return shared >= least * union
 
 
@@ -227,7 +229,7 @@ def _compare_groups(batch: pa.RecordBatch, cuts: np.ndarray, similarity: float)
                 j = j[(root[j] != root[i]) & (~apart[i] | (own[j] != own[i]))]
                 waiting.append((np.full(len(j), i), j))
                 pending += len(j)
-                if pending > 50_000:
+                if pending > 20_000:
                     examine()
                     pending = 0
         if waiting:
@@ -255,7 +257,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     more = confirm(pairs_across(lists, nodes, connected_components(links), similarity), docs, nodes, size, percent)
     roots = connected_components(links.union(more))
     groups = sets.join(roots, "node", "left").select(*key, F.coalesce("root", "node").alias("group"))
-    placed = features.drop("kept").join(groups, key, "left")
+    placed = features.drop("kept", "listed").join(groups, key, "left")
     least = written(placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id")), "group-ids")
     placed = placed.join(least, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return placed.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")

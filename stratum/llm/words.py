@@ -6,7 +6,7 @@ of a Python string.  Separators are ASCII, which never occurs inside a multi-byt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -73,16 +73,28 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True, apart: bytes = b"") -> Words:
+def substring_hashes(data: np.ndarray, fold_case: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the hashes of those substrings of ``data``."""
+    codes = _tables(b"", fold_case)[1]
+    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    total = np.zeros(len(data) + 1, U64)
+    np.cumsum(codes[data] * power[: len(data)], out=total[1:])
+    return lambda start, end: mix((total[end] - total[start]) * inverse[start])
+
+
+def find_words(
+    texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True, apart: bytes = b"", longest: int | None = None
+) -> Words:
     """Words of ``texts``: longest runs without a separator; ``fold_case`` hashes A-Z like a-z.
 
     A last byte that is one of ``apart`` and follows an ASCII letter is a word of its own.
+    Runs of more than ``longest`` bytes are cut into words of that length.
     """
     data, at = text_buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(at), np.int64), none.astype(U64))
-    keep, codes = _tables(separators, fold_case)
+    keep, _ = _tables(separators, fold_case)
     inside = keep[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -94,13 +106,15 @@ def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool
         own = own[(data[own - 1] | 0x20 >= 0x61) & (data[own - 1] | 0x20 <= 0x7A)]
         closes[own - 1] = opens[own] = True
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, U64)
-    np.cumsum(codes[data] * power[: len(data)], out=total[1:])
-    return Words(data, start, end, np.searchsorted(start, at), mix((total[end] - total[start]) * inverse[start]))
+    if longest and len(start) and (end - start).max() > longest:
+        parts = -(-(end - start) // longest)
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        start, end = np.repeat(start, parts) + number * longest, np.repeat(end, parts)
+        end = np.minimum(start + longest, end)
+    return Words(data, start, end, np.searchsorted(start, at), substring_hashes(data, fold_case)(start, end))
 
 
-def slices(column: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``size`` bytes of text each; a longer text is a range of its own."""
     _, at = text_buffers(column)
     begin = 0
