@@ -6,7 +6,8 @@ sketches estimates their similarity, and every link is confirmed on the full shi
 
 Documents with equal sets are one node.  Long lists never become all their pairs: first
 each member is compared with the list's first one, which joins a group of near copies, and
-then only members of different components are compared, inside tasks of bounded size.
+then only members of different components are compared, inside tasks of bounded size that
+return one row per member.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
+from stratum.llm.groups import deal_blocks, join_labels, link_sets, stars, stream_groups
 from stratum.llm.shared import join_written, written
 from stratum.llm.words import U64, find_words, mix, slices, window_hashes
 from stratum.session import read_table
@@ -118,11 +120,8 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     return shared >= least * union
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` or more.
-
-    Only texts that occur in a pair are read again.
-    """
+def full_sets(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``node`` and all its ``shingles``, for the nodes in ``pairs``; only their texts are read again."""
     ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = written(nodes.select("node", "text_hash").join(ids, "node"), "paired-texts")
     texts = join_written(docs.select("text", F.xxhash64("text").alias("text_hash")), wanted, ["text_hash"], "inner")
@@ -134,6 +133,12 @@ def confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perc
                 sets = [s.tobytes() for s in shingle_sets(batch["text"].slice(begin, end - begin), size)]
                 yield pa.RecordBatch.from_arrays([batch["node"].slice(begin, end - begin), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
+    return written(texts.mapInArrow(read, "node long, shingles binary"), "shingle-sets")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` or more."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -145,7 +150,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perc
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = written(texts.mapInArrow(read, "node long, shingles binary"), "shingle-sets")
+    sets = full_sets(pairs, docs, nodes, size)
     joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return written(joined.mapInArrow(compare, "a long, b long"), "confirmed-links")
 
@@ -164,87 +169,62 @@ def pairs_with_first(lists: DataFrame, nodes: DataFrame, similarity: float) -> D
     return written(pairs.mapInArrow(run, "a long, b long"), "first-pairs")
 
 
-def pairs_across(lists: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of one list but different components whose sketches are alike.
+def alike_across(lists: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Groups (least node ``a``, member ``b``) of nodes that are alike across components of one list.
 
-    Lists of two and lists within one component are done.  A list of more than ``BLOCK``
-    members is dealt into blocks, and each pair of blocks is a group of its own.
+    Lists of two and lists within one component are done.  Every alike pair is in a common
+    group, and a list gives no more rows than it has members.
     """
     placed = lists.where("members > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("value")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = placed.join(mixed, "value").withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("node"), blocks).cast("int")})
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("value", "node", "root", "own", other).select(
-        "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root", "own"
-    )
+    placed = deal_blocks(placed.join(mixed, "value"), F.col("members"), BLOCK).drop("members")
     rows = placed.join(nodes.select("node", "n_shingles", "kept"), "node")
-    group = ["value", "low", "high"]
-    rows = rows.repartition(*group).sortWithinPartitions(*group, "n_shingles")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
-            cuts = _group_starts(table, group)
-            yield _compare_groups(table.slice(0, cuts[-1]), cuts, similarity)
-            rest = table.slice(cuts[-1])
-        if rest is not None:
-            yield _compare_groups(rest, np.array([0, len(rest)]), similarity)
-
-    return written(rows.mapInArrow(run, "a long, b long").distinct(), "pairs-across")
-
-
-def _group_starts(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
-    if not len(batch):
-        return np.zeros(1, np.int64)
-    changed = np.zeros(len(batch), dtype=bool)
-    changed[0] = True
-    for name in columns:
-        x = batch[name].to_numpy()
-        changed[1:] |= x[1:] != x[:-1]
-    return np.flatnonzero(changed)
-
-
-def _compare_groups(batch: pa.RecordBatch, cuts: np.ndarray, similarity: float) -> pa.RecordBatch:
-    """Alike pairs between components inside each group; rows of a group are sorted by set size."""
-    found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-    if len(batch):
+    def handle(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
         node, root, size = (batch[x].to_numpy() for x in ("node", "root", "n_shingles"))
-        own, apart = batch["own"].to_numpy(), batch["low"].to_numpy() != batch["high"].to_numpy()
-        sketches = sketch_table(batch["kept"])
+        labels = np.arange(len(batch))
+        sketches = sketch_table(batch["kept"]) if len(batch) else None
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def examine() -> None:
+        def examine(labels: np.ndarray) -> np.ndarray:
             a, b = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            good = alike(sketches[a], sketches[b], similarity)
-            found.append(np.stack([node[a[good]], node[b[good]]], axis=1))
             waiting.clear()
+            good = alike(sketches[a], sketches[b], similarity)
+            return join_labels(labels, a[good], b[good])
 
         pending = 0
         for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             reach = begin + np.searchsorted(size[begin:end], size[begin:end] / similarity + 1e-6, "right")
             for i in range(begin, end - 1):
                 j = np.arange(i + 1, reach[i - begin])
-                j = j[(root[j] != root[i]) & (~apart[i] | (own[j] != own[i]))]
+                j = j[(root[j] != root[i]) & (labels[j] != labels[i])]
                 waiting.append((np.full(len(j), i), j))
                 pending += len(j)
                 if pending > 20_000:
-                    examine()
-                    pending = 0
+                    labels, pending = examine(labels), 0
         if waiting:
-            examine()
-    a, b = np.concatenate(found).T
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            labels = examine(labels)
+        return stars(node, labels)
+
+    return written(stream_groups(rows, ["value", "low", "high"], "n_shingles", handle).distinct(), "alike-groups")
+
+
+def confirm_groups(groups: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links among the members of each group, by comparing full shingle sets inside tasks."""
+    members = groups.groupBy("a").agg(F.count("*").alias("members"))
+    rows = groups.join(members, "a").select(F.col("a").alias("group"), F.col("b").alias("node"), "members")
+    rows = deal_blocks(rows, F.col("members"), BLOCK).join(full_sets(groups, docs, nodes, size), "node")
+    return written(stream_groups(rows, ["group", "low", "high"], "node", link_sets(percent)), "confirmed-links")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Group of each document: ``doc_id, n_shingles, component_id, kept`` and its ``text_hash``.
+    """Group of each document: ``doc_id, n_shingles, component_id, kept, text_hash, stays``.
 
     Two documents are linked when their sets of ``size``-word shingles overlap by
     ``percent`` or more.  ``component_id`` is the least doc_id of all linked documents, and
     that document is ``kept``.  A text without words has no shingles and no links.  Rows
     that repeat an id and its text are alike; a null id is kept when its group has no other.
+    ``stays`` is true for exactly one row of a group.
     """
     similarity = percent / 100
     features = document_features(docs, size)
@@ -254,15 +234,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = written(nodes, "set-sketches")
     lists = inverted_lists(nodes, similarity)
     links = confirm(pairs_with_first(lists, nodes, similarity), docs, nodes, size, percent)
-    more = confirm(pairs_across(lists, nodes, connected_components(links), similarity), docs, nodes, size, percent)
+    more = confirm_groups(alike_across(lists, nodes, connected_components(links), similarity), docs, nodes, size, percent)
     roots = connected_components(links.union(more))
     groups = sets.join(roots, "node", "left").select(*key, F.coalesce("root", "node").alias("group"))
     placed = features.drop("kept", "listed").join(groups, key, "left")
-    least = written(placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id")), "group-ids")
-    placed = placed.join(least, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return placed.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    least = written(placed.where("group is not null").groupBy("group").agg(first), "group-firsts")
+    placed = placed.join(least, "group", "left").withColumn("component_id", F.coalesce("first.doc_id", "doc_id"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    stays = F.coalesce(F.col("first.row") == F.col("row"), F.lit(True))
+    return placed.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_hash", stays.alias("stays"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"), size=3, percent=85).drop("text_hash")
+    return near_duplicates(read_table(spark, sf_dir, "documents"), size=3, percent=85).drop("text_hash", "stays")

@@ -85,6 +85,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         "sketch",
         lines.alias("lines"),
+        F.xxhash64("text").alias("text_hash"),
     )
 
 
@@ -118,7 +119,8 @@ def judge(docs: DataFrame, min_documents: int = LINE_DOCUMENTS, min_left_percent
     at = signals.select("row", F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("no_host"), F.explode("lines").alias("x"))
     at = at.select("row", "host", "no_host", "x.line", "x.n")
     listed = frequent.select(F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("no_host"), "line")
-    removed = join_written(at, listed, ["host", "no_host", "line"], "inner").groupBy("row").agg(F.sum("n").alias("removed"))
+    removed = join_written(at, listed, ["host", "no_host", "line"], "inner")
+    removed = removed.groupBy("row").agg(F.sum("n").alias("removed"), F.collect_set("line").alias("removed_lines"))
     df = signals.drop("lines", "sketch").join(removed, "row", "left").drop("row")
     removed = F.coalesce("removed", F.lit(0).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -126,10 +128,28 @@ def judge(docs: DataFrame, min_documents: int = LINE_DOCUMENTS, min_left_percent
     return df.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
-        removed.alias("n_removed_chars"), "host",
+        removed.alias("n_removed_chars"), "host", "text_hash", "removed_lines",
     ), frequent
 
 
+def apply_rules(docs: DataFrame) -> DataFrame:
+    """``docs`` without rejected documents and without frequent lines.
+
+    A verdict depends on host and text alone, so decisions are joined by these.  Texts
+    without such lines stay as they are, and ``n_chars`` follows the text.
+    """
+    key = F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull(), "text_hash").alias("_key")
+    acted = judge(docs)[0].where("not kept or removed_lines is not null").select(key, "kept", "removed_lines")
+    acted = written(acted.dropDuplicates(["_key"]).withColumnsRenamed({"kept": "_kept", "removed_lines": "_lines"}), "rule-decisions")
+    own = F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.xxhash64(F.coalesce("text", F.lit(""))))
+    df = join_written(docs.withColumn("_key", own), acted, ["_key"], "left").where("_kept is null or _kept")
+    left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", line_hash(x)))
+    df = df.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    if "n_chars" in docs.columns:
+        df = df.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return df.select(docs.columns)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Signals and verdict of every document."""
-    return judge(read_table(spark, sf_dir, "documents"))[0].drop("host")
+    return judge(read_table(spark, sf_dir, "documents"))[0].drop("host", "text_hash", "removed_lines")

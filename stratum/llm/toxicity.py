@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from stratum.llm.words import find_words, slices, substring_hashes, window_hashes
 from stratum.session import read_table
 
-EXAMPLES = 3000
+EXAMPLES = 1500
 NEIGHBOURS = 15
 BLOCK = 64
 STEMS = (4, 6)
@@ -56,13 +56,22 @@ def count_terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[
     return row[first], term[first], np.diff(np.append(first, len(row)))
 
 
+def count_all(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``count_terms`` of many texts, a slice at a time to save memory."""
+    parts = []
+    for begin, end in slices(texts):
+        row, term, count = count_terms(texts.slice(begin, end - begin), vocabulary)
+        parts.append((row + begin, term, count))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else count_terms(texts, vocabulary)
+
+
 def choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Terms that toxic texts have more often, by a chi-squared test strict enough for so many terms."""
-    row, term, _ = count_terms(texts)
+    row, term, _ = count_all(texts)
     terms, number = np.unique(term, return_inverse=True)
     bad = np.bincount(number, toxic[row], len(terms))
     all_texts = np.bincount(number, minlength=len(terms))
-    shared = all_texts > 1
+    shared = all_texts > 3  # fewer texts prove nothing
     terms, bad, all_texts = terms[shared], bad[shared], all_texts[shared]
     n, n_bad = len(toxic), toxic.sum()
     off = bad * (n - n_bad - (all_texts - bad)) - (all_texts - bad) * (n_bad - bad)
@@ -73,13 +82,13 @@ def choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 
 def first_of_copies(texts: pa.Array) -> np.ndarray:
     """Numbers of texts without most (near) copies, told by their least hash of three words in a row."""
-    words = find_words(texts)
-    hashes, first = window_hashes(words, 3)
     least = np.arange(len(texts)).astype(np.uint64)
-    row = words.row[first]
-    texts_with_any, at = np.unique(row, return_index=True)
-    if len(at):
-        least[texts_with_any] = np.minimum.reduceat(hashes, at)
+    for begin, end in slices(texts):
+        words = find_words(texts.slice(begin, end - begin))
+        hashes, first = window_hashes(words, 3)
+        some, at = np.unique(words.row[first], return_index=True)
+        if len(at):
+            least[begin + some] = np.minimum.reduceat(hashes, at)
     return np.sort(np.unique(least, return_index=True)[1])
 
 
@@ -126,7 +135,7 @@ class ExampleIndex:
 def build_index(texts: pa.Array, ids: np.ndarray, toxic: np.ndarray, shares: tuple[float, float]) -> ExampleIndex:
     """Index of labelled texts; ``shares`` has how many labelled rows one clean and one toxic example stand for."""
     vocabulary = choose_terms(texts, toxic)
-    row, term, count = count_terms(texts, vocabulary)
+    row, term, count = count_all(texts, vocabulary)
     idf = np.log(1 + len(texts) / np.maximum(1, np.bincount(term, minlength=len(vocabulary))))
     weight = (1 + np.log(count)) * idf[term]
     votes = np.where(toxic == 1, shares[1], shares[0])
