@@ -76,7 +76,7 @@ def choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     n, n_bad = len(toxic), toxic.sum()
     off = bad * (n - n_bad - (all_texts - bad)) - (all_texts - bad) * (n_bad - bad)
     scale = all_texts * (n - all_texts) * n_bad * (n - n_bad)
-    significant = n * off.astype(float) ** 2 > 2 * np.log(max(2, len(terms))) * np.maximum(scale, 1)
+    significant = n * off.astype(float) ** 2 > 3 * np.log(max(2, len(terms))) * np.maximum(scale, 1)
     return terms[significant & (off > 0)]
 
 
