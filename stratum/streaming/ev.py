@@ -3,8 +3,8 @@
 Each micro-batch is parsed and validated like a batch load; rejected rows are written to a
 per-batch quarantine folder (overwritten if the batch is replayed), and accepted rows are
 reduced to the newest version per vehicle and merged so that a stored row is replaced only
-by a strictly newer (modified_at, source_file, line_no).  The merge is idempotent, and the
-published snapshot records the batch id, so a replayed batch after a restart is skipped.
+by a strictly newer (modified_at, source_file, line_no).  The merge is idempotent, so a
+batch replayed after a restart changes nothing, and a second stream can feed the same mart.
 """
 
 from __future__ import annotations
@@ -24,9 +24,6 @@ def upsert_batch(spark: SparkSession, mart_root: str, quarantine_root: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.ensure(ev.MART_SCHEMA)
-        info = table.current_info() or {}
-        if info.get("batch_id") is not None and int(info["batch_id"]) >= batch_id:
-            return
         parsed = ev.parse_rows(batch)
         # A replayed batch has the same rows; its quarantine is written once, never replaced.
         done = f"{quarantine_root}/batch={batch_id}"
