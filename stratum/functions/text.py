@@ -32,6 +32,11 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(strip_text(c), F.lit(""))
 
 
+def unless_blank(c: Column) -> Column:
+    """The text as it is; NULL when it holds nothing but white space."""
+    return F.when(strip_text(c) != "", c)
+
+
 MISSING_PATTERN = "(?i)^(" + "|".join(MISSING_MARKERS) + ")?$"
 
 

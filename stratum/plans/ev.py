@@ -42,6 +42,8 @@ MART_SCHEMA = (
 )
 # Version order of two rows of one vehicle: later modification, then later file and line.
 VERSION_ORDER = ("modified_at", "_source_file", "_line_no")
+# High-water mark of the mart: the greatest ``modified_at`` loaded, in microseconds since 1970 UTC.
+WATERMARK = "modified_at"
 
 MODIFIED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 MODEL_YEAR_PATTERN = r"^[0-9]{4}$"
@@ -131,7 +133,7 @@ def validation_rejects(raw: DataFrame) -> DataFrame:
 def quality_rate(raw: DataFrame) -> DataFrame:
     parsed = parse_rows(raw)
     counts = parsed.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.size("reasons") > 0).alias("rejected"))
-    vehicles = mart(raw).agg(F.count(F.lit(1)).alias("vehicles"))
+    vehicles = mart(raw, ()).agg(F.count(F.lit(1)).alias("vehicles"))
     return counts.crossJoin(vehicles).select(
         F.col("total").cast("bigint"),
         F.col("rejected").cast("bigint"),
@@ -184,6 +186,20 @@ def range_by_model_year(m: DataFrame) -> DataFrame:
     )
 
 
+def make_model_ranges(m: DataFrame) -> DataFrame:
+    """Mean and median range of each make and model over vehicles with a researched range."""
+    return (
+        researched(m)
+        .where(F.col("make").isNotNull() & F.col("model").isNotNull())
+        .groupBy("make", "model")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.col("electric_range").cast("double")).alias("mean_range"),
+            F.median("electric_range").alias("median_range"),
+        )
+    )
+
+
 def top_makes(m: DataFrame, n: int = TOP_MAKES) -> DataFrame:
     counts = stats.group_counts(m, "make", "vehicles")
     return stats.top_k(counts, [F.col("vehicles").desc(), F.col("make").asc()], n)
@@ -251,26 +267,26 @@ def load_mart(spark: SparkSession, raw: DataFrame, mart_root: str, work_folder:
     parsed.where(F.size("reasons") > 0).select(
         "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
     ).write.mode("errorifexists").parquet(f"{work_folder}/quarantine")
-    batch = latest_per_vehicle(parsed)
-    merged = upsert_versions(table, batch)
     accepted = parsed.where(F.size("reasons") == 0)
-    watermark = accepted.agg(F.max("modified_at").alias("w")).first()["w"]
-    result = table.publish(merged.select(*MART_COLUMNS, "_source_file", "_line_no"))
+    watermark = accepted.agg(F.max(F.unix_micros("modified_at")).alias("w")).first()["w"]
+    result = upsert_versions(table, latest_per_vehicle(parsed))
     if watermark is not None:
-        previous = table.read_note("watermark")
-        if previous is None or watermark.isoformat() > previous["modified_at"]:
-            table.write_note("watermark", {"modified_at": watermark.isoformat()})
+        table.raise_mark(WATERMARK, watermark)
     return result.select(*MART_COLUMNS)
 
 
 def upsert_versions(table: SnapshotTable, batch: DataFrame) -> DataFrame:
-    """Stored rows merged with ``batch``: per vehicle the newer version wins."""
-    stored = table.read()
-    if "_source_file" not in stored.columns:
-        stored = stored.select(
-            *MART_COLUMNS, F.lit(None).cast("string").alias("_source_file"), F.lit(None).cast("bigint").alias("_line_no")
-        )
-    return merge.newer_wins(stored, batch.select(*stored.columns), ["dol_vehicle_id"], VERSION_ORDER)
+    """Merge ``batch`` into the stored mart and publish it: per vehicle the newer version wins."""
+
+    def change(stored: DataFrame) -> DataFrame:
+        if "_source_file" not in stored.columns:
+            stored = stored.select(
+                *MART_COLUMNS, F.lit(None).cast("string").alias("_source_file"), F.lit(None).cast("bigint").alias("_line_no")
+            )
+        merged = merge.newer_wins(stored, batch.select(*stored.columns), ["dol_vehicle_id"], VERSION_ORDER)
+        return merged.select(*MART_COLUMNS, "_source_file", "_line_no")
+
+    return table.update(change)
 
 
 def load_csv_drops(spark: SparkSession, path: str, mart_root: str, work_folder: str) -> DataFrame:
@@ -284,13 +300,16 @@ def load_csv_drops(spark: SparkSession, path: str, mart_root: str, work_folder:
 def incremental_load(
     spark: SparkSession, raw: DataFrame, mart_root: str, work_folder: str
 ) -> DataFrame:
-    """Load only rows modified after the stored watermark, then advance the watermark."""
-    table = SnapshotTable(spark, mart_root)
-    note = table.read_note("watermark") if table.exists() else None
+    """Load only rows modified after the stored watermark, then advance the watermark.
+
+    Rows without a usable modification time belong to no earlier load for certain, so every
+    load takes them along and quarantines them.
+    """
+    since = SnapshotTable(spark, mart_root).mark(WATERMARK)
     rows = raw
-    if note is not None:
-        since = dt.datetime.fromisoformat(note["modified_at"])
-        rows = raw.where(parse_utc_timestamp(text.blank_to_null(F.col("modified_at"))) > F.lit(since))
+    if since is not None:
+        modified = parse_utc_timestamp(text.blank_to_null(F.col("modified_at")))
+        rows = raw.where(modified.isNull() | (F.unix_micros(modified) > since))
     return load_mart(spark, rows, mart_root, work_folder)
 
 
@@ -331,6 +350,10 @@ def ev_range_by_model_year(spark, root):
     return range_by_model_year(mart_of(spark, root, ("model_year", "electric_range")))
 
 
+def ev_make_model_ranges(spark, root):
+    return make_model_ranges(mart_of(spark, root, ("make", "model", "electric_range")))
+
+
 def ev_top_makes(spark, root):
     return top_makes(mart_of(spark, root, ("make",)))
 

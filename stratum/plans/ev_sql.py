@@ -104,3 +104,7 @@ served AS (
 SELECT utility, count(DISTINCT dol_vehicle_id) AS vehicles,
   100.0 * count(DISTINCT dol_vehicle_id) / (SELECT count(*) FROM mart WHERE electric_utility IS NOT NULL) AS pct
 FROM served WHERE utility IS NOT NULL GROUP BY utility"""
+
+MAKE_MODEL_RANGES_SQL = f"""WITH {PARSED}
+SELECT make, model, count(*) AS n, avg(electric_range) AS mean_range, median(electric_range) AS median_range
+FROM mart WHERE electric_range > 0 AND make IS NOT NULL AND model IS NOT NULL GROUP BY ALL"""

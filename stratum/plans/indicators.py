@@ -8,7 +8,7 @@ fixed country list, which the planner broadcasts after checking its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import numbers, text
@@ -49,11 +49,11 @@ def accepted(obs: DataFrame) -> DataFrame:
         "indicator_id",
         _year(obs).alias("year"),
         "country_name",
-        text.blank_to_null(F.col("iso3")).alias("iso3"),
+        text.unless_blank(F.col("iso3")).alias("iso3"),
         "indicator_name",
         "value",
-        text.blank_to_null(F.col("unit")).alias("unit"),
-        text.blank_to_null(F.col("obs_status")).alias("obs_status"),
+        text.unless_blank(F.col("unit")).alias("unit"),
+        text.unless_blank(F.col("obs_status")).alias("obs_status"),
         "decimal",
         "last_updated",
         "obs_id",
@@ -225,16 +225,31 @@ API_HEADER = "struct<page:int, pages:int, lastupdated:string>"
 PAGE_STRIDE = 1 << 20
 
 
-def records_from_pages(pages: DataFrame) -> DataFrame:
+def _release_time(c: Column) -> Column:
+    """A release date or time, read as UTC unless it names its own zone; NULL when malformed."""
+    return F.coalesce(*[F.concat(c, F.lit(end)).try_cast("timestamp") for end in ("T00:00:00Z", "Z", "")])
+
+
+def records_from_pages(pages: DataFrame, allow_partial: bool = False) -> DataFrame:
     """Observation rows from page-number API responses ``[header, [records...]]``.
 
     Parsing stays in the JVM: the response is split into its two parts as raw JSON text,
     then each part is read with a fixed schema.  The release date of a record is its own
-    ``lastupdated`` when present, else the page header's.
+    ``lastupdated`` when present, else the page header's.  A page that was not fetched, or
+    holds an error message instead of the two parts, fails the job; ``allow_partial`` leaves
+    such pages out.
     """
     parts = F.from_json(F.col("body"), "array<string>")
-    ok = pages.where(F.col("http_status") == 200).select(
-        "page_no", F.from_json(parts[0], API_HEADER).alias("_h"), F.from_json(parts[1], API_RECORD).alias("_r")
+    read = F.coalesce((F.col("http_status") == 200) & (F.size(parts) == 2), F.lit(False))
+    if allow_partial:
+        pages = pages.where(read)
+    else:
+        failure = F.format_string("page %s could not be read (status %s)", F.col("page_no"), F.col("http_status"))
+        pages = pages.withColumn("body", F.when(read, F.col("body")).otherwise(F.raise_error(failure)))
+    ok = pages.select(
+        "page_no",
+        F.from_json(F.get(parts, F.lit(0)), API_HEADER).alias("_h"),
+        F.from_json(F.get(parts, F.lit(1)), API_RECORD).alias("_r"),
     )
     rows = ok.select("page_no", "_h", F.posexplode("_r").alias("_pos", "_e"))
     return rows.select(
@@ -250,7 +265,7 @@ def records_from_pages(pages: DataFrame) -> DataFrame:
         F.col("_e.unit").alias("unit"),
         F.col("_e.obs_status").alias("obs_status"),
         F.col("_e.decimal").alias("decimal"),
-        F.coalesce(F.col("_e.lastupdated"), F.col("_h.lastupdated")).cast("timestamp").alias("last_updated"),
+        _release_time(F.coalesce(F.col("_e.lastupdated"), F.col("_h.lastupdated"))).alias("last_updated"),
     )
 
 
@@ -277,8 +292,7 @@ def load_mart(spark: SparkSession, obs: DataFrame, mart_root: str, work_folder:
     table.ensure(MART_SCHEMA)
     validation_rejects(obs).write.mode("errorifexists").parquet(f"{work_folder}/quarantine")
     batch = mart(obs)
-    merged = merge.newer_wins(table.read(), batch, list(KEY), ("last_updated", "obs_id"))
-    return table.publish(merged)
+    return table.update(lambda stored: merge.newer_wins(stored, batch, list(KEY), ("last_updated", "obs_id")))
 
 
 # ---- (spark, root) entry points ------------------------------------------------------

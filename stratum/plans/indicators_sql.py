@@ -9,11 +9,15 @@ def _strip(c: str) -> str:
     return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
+def _unless_blank(c: str) -> str:
+    return f"CASE WHEN {_strip(c)} <> '' THEN {c} END AS {c}"
+
+
 _YEAR = f"(CASE WHEN regexp_full_match({_strip('date')}, '[0-9]{{4}}') THEN CAST({_strip('date')} AS INTEGER) END)"
 
 MART = f"""mart AS (
-  SELECT country_id, indicator_id, {_YEAR} AS year, country_name, nullif({_strip('iso3')}, '') AS iso3,
-    indicator_name, value, nullif({_strip('unit')}, '') AS unit, nullif({_strip('obs_status')}, '') AS obs_status,
+  SELECT country_id, indicator_id, {_YEAR} AS year, country_name, {_unless_blank('iso3')},
+    indicator_name, value, {_unless_blank('unit')}, {_unless_blank('obs_status')},
     decimal, last_updated, obs_id
   FROM indicator_obs WHERE {_YEAR} IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY country_id, indicator_id, {_YEAR} ORDER BY last_updated DESC, obs_id DESC) = 1

@@ -298,6 +298,23 @@ def validation_rejects(docs: DataFrame) -> DataFrame:
     return first.where(F.size("reasons") > 0).select("ingest_seq", "well_id", "reasons")
 
 
+# Every reason that a document can be quarantined for.
+REJECT_REASONS = (
+    "source_type_too_long", "county_too_long", "location_accuracy_too_long", "negative_yield",
+    "yield_overflow", "coordinate_overflow",
+)
+
+
+def quarantine_reasons(docs: DataFrame) -> DataFrame:
+    """Quarantined documents per reason; a document with several reasons counts for each."""
+    reasons = validation_rejects(docs).select(F.explode("reasons").alias("reason"))
+    counts = reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("docs"))
+    known = docs.sparkSession.createDataFrame([(r,) for r in REJECT_REASONS], "reason string")
+    return known.join(counts, "reason", "left").select(
+        "reason", F.coalesce(F.col("docs"), F.lit(0)).cast("bigint").alias("docs")
+    )
+
+
 # ---- counters, batch and derived reports ----------------------------------------------
 
 
@@ -405,12 +422,10 @@ def merge_batch(
     as a new version and becomes current only after the write succeeds.
     """
     table = SnapshotTable(spark, mart_root)
-    if not table.exists():
-        seed = initial_mart if initial_mart is not None else spark.createDataFrame([], MART_SCHEMA)
-        table.publish(seed.select(*MART_COLUMNS))
+    table.ensure(MART_SCHEMA if initial_mart is None else initial_mart.select(*MART_COLUMNS))
     cols = [c for c in MART_COLUMNS if c not in ("id", "processed_at")]
     stamped = batch.select(*cols, run_time(processed_at).alias("processed_at"))
-    return table.publish(merge_into_mart(table.read(), stamped), {"source": "merge"})
+    return table.update(lambda stored: merge_into_mart(stored, stamped))
 
 
 def refresh_mart(
@@ -428,9 +443,7 @@ def refresh_mart(
     version.  Stops without touching the mart when no record survives.
     """
     table = SnapshotTable(spark, mart_root)
-    if not table.exists():
-        seed = initial_mart if initial_mart is not None else spark.createDataFrame([], MART_SCHEMA)
-        table.publish(seed.select(*MART_COLUMNS))
+    table.ensure(MART_SCHEMA if initial_mart is None else initial_mart.select(*MART_COLUMNS))
     prepared_path = f"{work_folder}/prepared"
     raw_counts = Observation("raw_documents")
     prepared_first_rows(docs, raw_counts).write.mode("errorifexists").parquet(prepared_path)
@@ -443,8 +456,7 @@ def refresh_mart(
     if spark.read.parquet(counters_path).first()["valid"] == 0:
         return table.read()
     batch = batch_from(prepared, run_time(processed_at))
-    merged = merge_into_mart(table.read(), batch)
-    return table.publish(merged, {"source": "wells_mart_refresh"})
+    return table.update(lambda stored: merge_into_mart(stored, batch))
 
 
 # ---- (spark, root) entry points ------------------------------------------------------
@@ -486,6 +498,10 @@ def wells_validation_rejects(spark: SparkSession, root: str) -> DataFrame:
     return validation_rejects(docs_of(spark, root))
 
 
+def wells_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_reasons(docs_of(spark, root))
+
+
 def wells_transform_stats(spark: SparkSession, root: str) -> DataFrame:
     return transform_stats(docs_of(spark, root))
 

@@ -145,6 +145,16 @@ def depth_bin_counts(mart: DataFrame) -> DataFrame:
     )
 
 
+def yield_class_counts(mart: DataFrame) -> DataFrame:
+    """Wells per yield class, empty classes included; wells without a positive yield have none."""
+    label = bins.right_closed_class(F.col("yield_m3_day"), bins.YIELD_CLASS_EDGES, bins.YIELD_CLASS_LABELS)
+    counts = mart.groupBy(label.alias("yield_class")).agg(F.count(F.lit(1)).alias("wells"))
+    classes = bins.class_table(mart.sparkSession, bins.YIELD_CLASS_LABELS, "yield_class")
+    return classes.join(counts, "yield_class", "left").select(
+        "yield_class", "bin_order", F.coalesce(F.col("wells"), F.lit(0)).cast("bigint").alias("wells")
+    )
+
+
 def mean_yield_by_source_type(mart: DataFrame) -> DataFrame:
     means = (
         analysis_frame(mart)
@@ -364,6 +374,7 @@ PANELS = {
     "depth_classes": depth_bin_counts,
     "depth_top_counties": lambda m: top_counties_by_mean(m, "depth_m", "mean_depth"),
     "yield_histogram": yield_histogram_trimmed,
+    "yield_classes": yield_class_counts,
     "yield_share": yield_category_share,
     "yield_by_source_type": mean_yield_by_source_type,
     "yield_top_counties": lambda m: top_counties_by_mean(m, "yield_m3_day", "mean_yield"),
@@ -451,6 +462,10 @@ def wells_depth_bin_counts(spark, root):
     return depth_bin_counts(mart_of(spark, root))
 
 
+def wells_yield_class_counts(spark, root):
+    return yield_class_counts(mart_of(spark, root))
+
+
 def wells_mean_yield_by_source_type(spark, root):
     return mean_yield_by_source_type(mart_of(spark, root))
 

@@ -94,6 +94,12 @@ classes(depth_category, bin_order) AS (VALUES ('Shallow (<30m)', 1), ('Medium (3
 c AS (SELECT {_DEPTH_CLASS} AS depth_category, count(*) AS wells FROM prep GROUP BY 1)
 SELECT depth_category, bin_order, coalesce(wells, 0) AS wells FROM classes LEFT JOIN c USING (depth_category)"""
 
+YIELD_CLASS_COUNTS_SQL = """WITH classes(yield_class, bin_order, lo, hi) AS (VALUES
+  ('Very Low (<10)', 1, 0, 10), ('Low (10-50)', 2, 10, 50), ('Medium (50-100)', 3, 50, 100),
+  ('High (100-500)', 4, 100, 500), ('Very High (>500)', 5, 500, 1e9))
+SELECT yield_class, bin_order, count(yield_m3_day) AS wells
+FROM classes LEFT JOIN well_mart ON yield_m3_day > lo AND yield_m3_day <= hi GROUP BY ALL"""
+
 MEAN_YIELD_BY_SOURCE_TYPE_SQL = f"""WITH {_PREP}
 SELECT source_type, avg(yield_d) AS mean_yield,
   CAST(row_number() OVER (ORDER BY avg(yield_d) ASC NULLS LAST, source_type) AS INTEGER) AS rank

@@ -182,6 +182,12 @@ SELECT ingest_seq, drill_year FROM scored"""
 VALIDATION_REJECTS_SQL = f"""WITH {DOCS_CTE}
 SELECT ingest_seq, well_id, reasons FROM scored WHERE len(reasons) > 0"""
 
+QUARANTINE_REASONS_SQL = f"""WITH {DOCS_CTE},
+rejected AS (SELECT unnest(reasons) AS reason FROM scored),
+known(name) AS (VALUES ('source_type_too_long'), ('county_too_long'), ('location_accuracy_too_long'),
+  ('negative_yield'), ('yield_overflow'), ('coordinate_overflow'))
+SELECT name AS reason, count(reason) AS docs FROM known LEFT JOIN rejected ON reason = name GROUP BY name"""
+
 TRANSFORM_STATS_SQL = f"""WITH {DOCS_CTE},
 raw AS (
   SELECT count(*) AS total, count(*) FILTER (WHERE well_id IS NULL) AS missing_well_id,

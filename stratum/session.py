@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """The Parquet table ``name`` as a path pattern: a stream takes a single file only that way,
+    and a folder of part files as well."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 

@@ -1,9 +1,10 @@
 """Monthly CSV drops to raw text rows with file name and line number.
 
-Each file is read as one text value (drops are bounded files), split into lines with their
-1-based numbers, and every data line is parsed by ``from_csv`` with a fixed all-text schema in
-PERMISSIVE mode: a malformed line is kept, with its text in ``_corrupt_record`` and its fields
-NULL, so validation can quarantine it instead of the reader dropping it.
+Files are read by line, large ones by several tasks, and every data line is parsed by
+``from_csv`` with a fixed all-text schema in PERMISSIVE mode: a malformed line is kept, with its
+text in ``_corrupt_record``, so validation can quarantine it instead of the reader dropping it.
+A line with an unclosed quote is part of a record with a line break in it; such parts are kept
+as malformed lines without fields, so half a record never passes for a whole one.
 """
 
 from __future__ import annotations
@@ -13,33 +14,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.session import new_run_folder
+
 CORRUPT = "_corrupt_record"
 # Row ids are file_number * FILE_STRIDE + line_no, unique and in file, line order.
 FILE_STRIDE = 1 << 32
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file, file_no, line_no, line`` of every line of the text files under ``path``.
+
+    A task knows only the position within its block of a file, so the lines are written once
+    and numbered by the line counts of the blocks before theirs.
+    """
+    folder = new_run_folder(spark, "csv-lines")
+    spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    ).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "_path", "_block", "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.dense_rank().over(Window.orderBy("_path")).alias("file_no"),
+    )
+    return lines.join(starts, ["_path", "_block"]).select(
+        "source_file", "file_no", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"
+    )
+
+
 def read_csv_drops(spark: SparkSession, path: str, fields: Sequence[str], header: bool = True) -> DataFrame:
     """``row_id, source_file, line_no, <fields...>, _corrupt_record`` for every data line."""
     schema = ", ".join(f"`{f}` string" for f in fields) + f", {CORRUPT} string"
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("source_file"), "value"
-    )
-    lines = files.select("source_file", F.posexplode(F.split("value", r"\r?\n")).alias("_pos", "line")).select(
-        "source_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
-    data = lines.where((F.col("line") != "") & ((F.col("line_no") > 1) if header else F.lit(True)))
-    parsed = data.select(
-        "source_file",
-        "line_no",
-        F.from_csv("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("_r"),
-    )
-    numbered = files.select("source_file").distinct().withColumn(
-        "_file_no", F.dense_rank().over(Window.orderBy("source_file"))
+    data = numbered_lines(spark, path).where((F.col("line") != "") & (F.col("line_no") > (1 if header else 0)))
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    whole = F.when(quotes % 2 == 0, F.col("line"))
+    parsed = data.withColumn(
+        "_r", F.from_csv(whole, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     )
-    return parsed.join(numbered, "source_file").select(
-        (F.col("_file_no") * F.lit(FILE_STRIDE) + F.col("line_no")).alias("row_id"),
+    return parsed.select(
+        (F.col("file_no") * F.lit(FILE_STRIDE) + F.col("line_no")).alias("row_id"),
         "source_file",
         "line_no",
         *[F.col(f"_r.`{f}`").alias(f) for f in fields],
-        F.col(f"_r.{CORRUPT}").alias(CORRUPT),
+        F.when(whole.isNull(), F.col("line")).otherwise(F.col(f"_r.{CORRUPT}")).alias(CORRUPT),
     )

@@ -4,8 +4,9 @@
 and backoff on transient failures (429, 500, 502, 503, 504 and connection errors).  The
 number of pages is planned on the driver: given directly (``pages``), from a count probe
 (``countUrl`` returning ``{"count": n}``), or from the ``pages`` field of the first page
-(page-number APIs that return ``[{"page": 1, "pages": N, ...}, [records]]``).  Without any of
-these the pages are read by one task until a short page.
+(page-number APIs that return ``[{"page": 1, "pages": N, ...}, [records]]``).  A count probe
+only plans the tasks: the last one reads on until a short page, so records added meanwhile are
+read too.  Without any of these one task reads all pages until a short one.
 
 Rows have the page-table shape used by staging: ``page_no, page_offset, page_size,
 http_status, fetched_at, body``; a page that still fails after its retries keeps its last
@@ -56,8 +57,10 @@ def fetch_with_retry(
 
 
 class PageRange(InputPartition):
-    def __init__(self, start: int, end: int):
-        self.start, self.end = start, end
+    """Pages ``start`` to ``end`` - 1; with ``reads_on`` also those behind, up to a short page."""
+
+    def __init__(self, start: int, end: int, reads_on: bool = False):
+        self.start, self.end, self.reads_on = start, end, reads_on
 
 
 class PagedApiReader(DataSourceReader):
@@ -104,10 +107,13 @@ class PagedApiReader(DataSourceReader):
         return int(pages) if isinstance(pages, (int, str)) and str(pages).isdigit() else None
 
     def partitions(self):
-        n = self._planned_pages()
-        if n is None:
-            return [PageRange(0, -1)]
-        return [PageRange(i, min(i + self.per_partition, n)) for i in range(0, n, self.per_partition)] or [PageRange(0, 0)]
+        n = self._planned_pages() or 0
+        ranges = [PageRange(i, min(i + self.per_partition, n)) for i in range(0, n, self.per_partition)]
+        # A record count may be out of date, and without any count nothing is planned.
+        if self.pages is None and (self.count_url or not ranges):
+            ranges = ranges or [PageRange(0, 0)]
+            ranges[-1].reads_on = True
+        return ranges or [PageRange(0, 0)]
 
     def _row(self, index: int) -> tuple:
         status, body = self._fetch(self._url(index))
@@ -117,16 +123,11 @@ class PagedApiReader(DataSourceReader):
         return (self.first_page + index, index * self.page_size, self.page_size, status, now, body)
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        if partition.end >= 0:
-            for index in range(partition.start, partition.end):
-                yield self._row(index)
-            return
-        index = 0
-        while True:
+        index, more = partition.start, partition.reads_on
+        while index < partition.end or more:
             row = self._row(index)
             yield row
-            if row[3] != 200 or _record_count(row[5]) < self.page_size:
-                return
+            more = partition.reads_on and row[3] == 200 and _record_count(row[5]) >= self.page_size
             index += 1
 
 

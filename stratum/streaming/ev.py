@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans import ev
+from stratum.session import new_run_folder, stream_path
 from stratum.sources.snapshots import SnapshotTable
 
 
@@ -31,9 +32,7 @@ def upsert_batch(spark: SparkSession, mart_root: str, quarantine_root: str):
             parsed.where(F.size("reasons") > 0).select(
                 "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
             ).write.mode("errorifexists").parquet(done if not table.path_exists(done) else f"{done}-{uuid.uuid4().hex[:8]}")
-        newest = ev.latest_per_vehicle(parsed)
-        merged = ev.upsert_versions(table, newest)
-        table.publish(merged.select(*ev.MART_COLUMNS, "_source_file", "_line_no"), {"batch_id": batch_id})
+        ev.upsert_versions(table, ev.latest_per_vehicle(parsed))
 
     return apply
 
@@ -47,16 +46,13 @@ def start_upsert_stream(
     source_format: str = "parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ):
-    """Start the stream of raw rows under the folder ``source``: Parquet raw-row tables, or
-    CSV drops read with the fixed text schema (the file name is the row's source; line
-    numbers are not known to a streaming CSV reader).  ``file_pattern`` restricts the files."""
+    """Start the stream of raw rows under ``source``, a folder or a path pattern: Parquet
+    raw-row tables, or CSV drops read with the fixed text schema (the file name is the row's
+    source; line numbers are not known to a streaming CSV reader)."""
     csv = source_format == "csv"
     schema = ", ".join(f"{c} string" for c in ev.CSV_FIELDS) if csv else ev.RAW_SCHEMA
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if csv:
         reader = reader.option("header", True).option("mode", "PERMISSIVE")
     if max_files_per_trigger:
@@ -87,9 +83,7 @@ def run_upsert_stream(spark: SparkSession, source: str, mart_root: str, quaranti
 
 def ev_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the EV rows under ``root`` into a fresh mart and return the mart."""
-    from stratum.session import new_run_folder
-
     folder = new_run_folder(spark, "ev-stream")
     return run_upsert_stream(
-        spark, root, f"{folder}/mart", f"{folder}/quarantine", f"{folder}/checkpoint", file_pattern="ev_rows.parquet"
+        spark, stream_path(root, "ev_rows"), f"{folder}/mart", f"{folder}/quarantine", f"{folder}/checkpoint"
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.session import new_run_folder, stream_path
 from stratum.sources import pages as P
 
 OUTPUT_COLUMNS = ("page_id", "position", "attrs", "geom_x", "geom_y")
@@ -37,16 +38,13 @@ def start_page_ingest(
     schema: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ):
-    """Start the streaming ingest of the Parquet page files under the folder ``source``.
+    """Start the streaming ingest of the Parquet page files under ``source``, a folder or a path pattern.
 
-    ``file_pattern`` restricts the files read (a glob on file names).  Returns the running
-    ``StreamingQuery``; with ``available_now`` it processes what is there and stops.
+    Returns the running ``StreamingQuery``; with ``available_now`` it processes what is there
+    and stops.
     """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
@@ -72,10 +70,7 @@ def ingest_pages(spark: SparkSession, source: str, output: str, checkpoint: str,
 
 def wells_page_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the page table under ``root`` into a fresh staged-records sink."""
-    from stratum.session import new_run_folder
-
     folder = new_run_folder(spark, "wells-page-stream")
     schema = spark.read.parquet(f"{root}/well_pages.parquet").schema
-    return ingest_pages(
-        spark, root, f"{folder}/records", f"{folder}/checkpoint", schema, file_pattern="well_pages.parquet"
-    ).select(*OUTPUT_COLUMNS)
+    source = stream_path(root, "well_pages")
+    return ingest_pages(spark, source, f"{folder}/records", f"{folder}/checkpoint", schema).select(*OUTPUT_COLUMNS)

@@ -7,6 +7,7 @@ import csv
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.plans import ev, indicators
@@ -41,6 +42,26 @@ def test_csv_drops_round_trip_to_the_same_mart(spark, small_dir, tmp_path):
     assert read.where("_corrupt_record is not null or dol_vehicle_id = 'broken'").count() >= len(by_file)
 
 
+def test_csv_lines_are_numbered_across_tasks_and_broken_records_hold_no_fields(spark, tmp_path):
+    # Made-up drops; records 7 and 8 of the second file have a line break inside quotes.
+    (tmp_path / "a.csv").write_text("k,v\n" + "".join(f"a{i},{i}\n" for i in range(2, 400)))
+    lines = [f'b{i},"x\ny{i}"' if i in (7, 8) else f"b{i},{i}" for i in range(2, 50)]
+    (tmp_path / "b.csv").write_text("k,v\n" + "\n".join(lines))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256")
+    try:
+        rows = csv_drops.read_csv_drops(spark, str(tmp_path), ["k", "v"]).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len({r["row_id"] for r in rows}) == len(rows) == 398 + 50
+    whole = [r for r in rows if r["_corrupt_record"] is None]
+    assert len(whole) == 398 + 46
+    assert all(r["k"] == f"a{r['line_no']}" for r in whole if r["source_file"] == "a.csv")
+    broken = {r["line_no"]: r for r in rows if r["_corrupt_record"] is not None}
+    assert sorted(broken) == [7, 8, 9, 10] and all(r["k"] is None and r["v"] is None for r in broken.values())
+
+
 def test_fetch_with_retry_backs_off_then_succeeds():
     answers = iter([(503, "busy"), (0, "reset"), (200, "ok")])
     waits = []
@@ -73,6 +94,20 @@ def test_page_number_api_to_indicator_mart(spark, tmp_path):
     assert m == {("C1", 2020): 9.0, ("C2", 2020): 2.0, ("C1", 2021): 3.0, ("C3", 2021): None}
 
 
+def test_an_unread_indicator_page_fails_unless_partial_loads_are_on(spark):
+    # Made-up responses: an error message with status 200, a page that was not fetched, an empty page.
+    good = json.dumps([{"page": 1, "pages": 3, "lastupdated": "not a date"}, [{"date": "2020", "value": 1.5}]])
+    error, empty = json.dumps([{"message": "bad request"}]), json.dumps([{"page": 0, "pages": 0}, None])
+    schema = "page_no int, http_status int, body string"
+    for status, body in ((200, error), (503, "busy"), (200, None)):
+        pages = spark.createDataFrame([(1, 200, good), (2, status, body)], schema)
+        with pytest.raises(Exception, match="page 2 could not be read"):
+            indicators.records_from_pages(pages).collect()
+        assert indicators.records_from_pages(pages, allow_partial=True).count() == 1
+    rows = indicators.records_from_pages(spark.createDataFrame([(1, 200, good), (2, 200, empty)], schema)).collect()
+    assert [(r["date"], r["value"], r["last_updated"]) for r in rows] == [("2020", 1.5, None)]
+
+
 def _xml_page(start, n):
     feats = "".join(f"<Feature><Attributes><WELL_ID>W{start + i}</WELL_ID></Attributes></Feature>" for i in range(n))
     return f"<FeatureSet><Features>{feats}</Features></FeatureSet>"
@@ -100,6 +135,17 @@ def test_offset_paging_with_and_without_a_count(spark, tmp_path):
         assert (summary["pages_read"], summary["records_read"], summary["stop_reason"]) == (3, 7, "short_page")
 
 
+@pytest.mark.parametrize("count", [0, 3, 6, 8, 20])
+def test_a_wrong_record_count_loses_no_page(spark, tmp_path, count):
+    for offset, n in ((0, 3), (3, 3), (6, 2), (9, 0), (12, 0), (15, 0), (18, 0)):
+        (tmp_path / f"xml-{offset}.xml").write_text(_xml_page(offset, n))
+    (tmp_path / "count.json").write_text(json.dumps({"count": count}))
+    spark.dataSource.register(paged_api.PagedApiSource)
+    pages = (spark.read.format("paged_api").option("url", f"file://{tmp_path}/xml-{{offset}}.xml").option("pageSize", 3)
+             .option("countUrl", f"file://{tmp_path}/count.json").option("pagesPerPartition", 1).load())
+    assert {0, 3, 6} <= {r["page_offset"] for r in pages.collect()}
+
+
 def test_fetched_run_is_staged_from_json_when_xml_is_short(spark, tmp_path, scratch):
     from stratum.plans import staging
     from stratum.sources import pages as P

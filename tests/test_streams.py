@@ -74,3 +74,25 @@ def test_incremental_load_equals_full_load_for_any_watermark(spark, small_dir):
     for w in (dt.datetime(2000, 1, 1), dt.datetime(2024, 6, 1), dt.datetime(2099, 1, 1)):
         got = ev.ev_incremental_load(spark, small_dir, watermark=w)
         assert sorted(tuple(r) for r in got.collect()) == full
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("ev_rows", "well_pages"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (ev_stream.ev_stream_upsert, page_stream.wells_page_stream_ingest):
+        assert query(spark, scratch).count() == query(spark, small_dir).count() > 0
+
+
+def test_incremental_loads_quarantine_every_reject_in_any_time_zone(spark, small_dir, scratch):
+    raw = ev.raw_of(spark, small_dir)
+    old = raw.where(F.col("modified_at") < "2024-06")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for step, rows, name in (("one", old, "Pacific/Auckland"), ("two", raw, "America/Los_Angeles")):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            result = ev.incremental_load(spark, rows, f"{scratch}/mart", f"{scratch}/{step}")
+        assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in ev.mart(raw).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    found = spark.read.parquet(f"{scratch}/one/quarantine", f"{scratch}/two/quarantine")
+    assert {r["row_id"] for r in found.collect()} == {r["row_id"] for r in ev.validation_rejects(raw).collect()}

@@ -31,6 +31,38 @@ def test_one_writer_at_a_time(spark, scratch):
     table.publish(spark.range(1))
 
 
+def test_interleaved_writers_lose_no_rows(spark, scratch):
+    first, second = SnapshotTable(spark, f"{scratch}/t"), SnapshotTable(spark, f"{scratch}/t")
+    first.ensure("id bigint")
+
+    def add(rows):
+        return lambda stored: stored.unionByName(rows)
+
+    def slow_change(stored):
+        with pytest.raises(TableLockedError, match="pid"):
+            second.update(add(spark.range(10, 12)))
+        return stored.unionByName(spark.range(2))
+
+    first.update(slow_change)
+    second.update(add(spark.range(10, 12)))
+    assert sorted(r["id"] for r in first.read().collect()) == [0, 1, 10, 11]
+
+
+def test_ensure_keeps_what_another_writer_published(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.publish(spark.range(3))
+    table.ensure(spark.range(1))
+    assert table.read().count() == 3 and table.versions() == [1]
+
+
+def test_marks_only_rise(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    assert table.mark("seen") is None
+    for value, expected in ((0, 0), (12, 12), (9, 12), (100, 100)):
+        table.raise_mark("seen", value)
+        assert table.mark("seen") == expected
+
+
 def test_upsert_keeps_ids_overwrites_nulls_and_adds_fresh_ids(spark):
     target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, k string, v string")
     source = spark.createDataFrame([(None, "b", None), (None, "c", "z")], "id bigint, k string, v string")
