@@ -1,9 +1,14 @@
 """Language-model scores with stupid backoff over words.
 
-Counts are taken over all documents, order by order.  An n-gram is kept when it makes up at
-least one in ``MODEL_SIZE`` of all n-grams of its order, so a count table never has more
-rows than that, whatever the corpus.  A longer n-gram can only be that frequent if the
-shorter ones inside it are, and others need not be counted at all.
+N-grams of all orders are counted over all documents.  Documents lie in blocks; a block sends
+each of its n-grams once, with its count, to the part of the count table that the n-gram's hash
+names.  Joined with the totals there, they return to their block, where the scores of words
+are summed per document.  An n-gram that half of all documents share is still one entry per
+block, so no part of the table is larger than others.  Nothing is held by the driver.
+
+Entries travel as packed arrays, many to a row.  A hash has ``SPARE_BITS`` more bits than it
+takes to number the n-grams of the corpus, so the chance that one takes another's count is
+below one in ten million at any size.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,119 +26,180 @@ from stratum.llm.words import Words, find_words, slices, window_hashes
 from stratum.session import read_table
 
 ORDER = 3
-MODEL_SIZE = 2_000_000
 BACKOFF = 0.4
-COMBINED = 4_000_000
-
-CountTable = tuple[np.ndarray, np.ndarray]
-
-
-def look_up(table: CountTable, hashes: np.ndarray) -> np.ndarray:
-    """Counts of n-grams; 0 for those not in the table."""
-    keys, counts = table
-    if not len(keys):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[at] == hashes, counts[at], 0)
-
-
-def _ending_at(words: Words, order: int, table: CountTable) -> np.ndarray:
-    """Per word the count of the n-gram that ends with it; 0 where the text has none so long."""
-    hashes, first = window_hashes(words, order)
-    out = np.zeros(len(words.hash), np.int64)
-    out[first + order - 1] = look_up(table, hashes)
+LEAST_COUNT = 2  # an n-gram found once is only the place being scored, which says nothing about it
+SPARE_BITS = 24
+BLOCK_BYTES = 1 << 24
+PART_NGRAMS = 1 << 22
+
+SCORES = "doc_id long, n_words long, log_score double, mean_log_score double"
+ENTRIES = "part long, block long, size long, ngrams binary, counts binary"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, grouped by significance, as the high ones are mostly 0."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: pa.Scalar, size: int) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
+
+
+def add_up(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in ascending order and the sums of their counts (1 each by default)."""
+    if counts is None:
+        ngrams = np.sort(ngrams)
+    else:
+        order = np.argsort(ngrams)
+        ngrams, counts = ngrams[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], ngrams[1:] != ngrams[:-1]])) if len(ngrams) else np.zeros(0, np.int64)
+    if counts is None:
+        return ngrams[first], np.diff(np.append(first, len(ngrams)))
+    return ngrams[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def look_up(ngrams: np.ndarray, totals: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Totals of the n-grams ``wanted``; 0 for those not in the ascending ``ngrams``."""
+    out = np.zeros(len(wanted), np.int64)
+    if len(ngrams):
+        order = np.argsort(wanted)  # a search in ascending order stays within the processor's cache
+        wanted = wanted[order]
+        at = np.minimum(np.searchsorted(ngrams, wanted), len(ngrams) - 1)
+        out[order] = np.where(ngrams[at] == wanted, totals[at], 0)
     return out
 
 
-def count_ngrams(docs: DataFrame, order: int, shorter: list[CountTable], total: int | None) -> tuple[CountTable, int]:
-    """Frequent n-grams of one order over all texts, and the number of words.
-
-    Tasks add up their own n-grams first; Spark then sums them by hash.
-    """
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(shorter[-1] if shorter else None)
+def deal_blocks(docs: DataFrame) -> DataFrame:
+    """Write ``doc_id, text`` with the number of words and a block of about ``BLOCK_BYTES`` of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n = [], 0
-
-        def combined() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["ngram", "n"])
-
+        block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for begin, end in slices(batch["text"]):
-                words = find_words(batch["text"].slice(begin, end - begin))
-                hashes, first = window_hashes(words, order)
-                if known.value is not None:
-                    frequent = _ending_at(words, order - 1, known.value) > 0
-                    hashes = hashes[frequent[first + order - 2] & frequent[first + order - 1]]
-                waiting.append(hashes)
-                n += len(hashes)
-                if n > COMBINED:
-                    yield combined()
-                    n = 0
-        yield combined()
-
-    counts = docs.select("text").mapInArrow(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    if total is None:
-        counts = written(counts, "word-counts")
-        total = counts.agg(F.sum("n")).first()[0] or 0
-    table = counts.where(F.col("n") >= max(2, -(-total // MODEL_SIZE))).toArrow()
-    keys = table["ngram"].to_numpy().view(np.uint64)
-    order_of = np.argsort(keys)
-    return (keys[order_of], table["n"].to_numpy()[order_of]), total
-
-
-def learn_model(docs: DataFrame, order: int = ORDER) -> tuple[list[CountTable], int]:
-    """Count tables for orders 1 to ``order`` and the number of words in the corpus."""
-    tables: list[CountTable] = []
-    total = None
-    for n in range(1, order + 1):
-        table, total = count_ngrams(docs, n, tables, total)
-        tables.append(table)
-    return tables, total
-
-
-def log_scores(words: Words, tables: list[CountTable], total: int) -> np.ndarray:
+                part = batch.slice(begin, end - begin)
+                words = find_words(part["text"])
+                if filled and filled + len(words.data) > BLOCK_BYTES:
+                    block, filled = block + 1, 0
+                filled += len(words.data)
+                columns = [pa.array(np.full(len(part), block)), part["doc_id"], part["text"], pa.array(np.diff(words.first))]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "text", "n_words"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return written(rows.mapInArrow(run, "block long, doc_id long, text string, n_words long"), "text-blocks")
+
+
+def count_ngrams(blocks: DataFrame, order: int, bits: int, part_bits: int) -> DataFrame:
+    """Per block and part of the count table, the block's distinct n-grams of orders 1 to ``order``."""
+
+    def entries(block: int, hashes: list[np.ndarray]) -> pa.RecordBatch:
+        ngrams, counts = add_up(np.concatenate([np.zeros(0, np.uint64), *hashes]) >> np.uint64(64 - bits))
+        part = (ngrams >> np.uint64(bits - part_bits)).astype(np.int64)
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        rows = [
+            (int(part[a]), block, b - a, pack(np.diff(ngrams[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
+        ]
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        types = [pa.int64()] * 3 + [pa.binary()] * 2
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "block", "size", "ngrams", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, waiting = None, []
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            starts = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(block)).tolist()
+            for first, last in zip(starts[:-1], starts[1:], strict=True):
+                if current != block[first]:
+                    if waiting:
+                        yield entries(current, waiting)
+                    current, waiting = int(block[first]), []
+                texts = batch["text"].slice(first, last - first)
+                for begin, end in slices(texts):
+                    words = find_words(texts.slice(begin, end - begin))
+                    waiting += [window_hashes(words, n)[0] for n in range(1, order + 1)]
+        if waiting:
+            yield entries(current, waiting)
+
+    return blocks.select("block", "text").mapInArrow(run, ENTRIES)
+
+
+def _read_entries(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    columns = (entries["size"].to_pylist(), entries["ngrams"], entries["counts"])
+    return [(np.cumsum(unpack(k, n), dtype=np.uint64), unpack(c, n).astype(np.int64)) for n, k, c in zip(*columns, strict=True)]
+
+
+def join_totals(entries: pa.Table) -> pa.Table:
+    """The entries of one part of the count table with totals over all blocks, from ``LEAST_COUNT`` on."""
+    own = _read_entries(entries)
+    ngrams, totals = add_up(np.concatenate([k for k, _ in own]), np.concatenate([c for _, c in own]))
+    frequent = totals >= LEAST_COUNT
+    ngrams, totals = ngrams[frequent], totals[frequent]
+    size, keys, counts = [], [], []
+    for wanted, _ in own:
+        found = look_up(ngrams, totals, wanted)
+        size.append(int((found > 0).sum()))
+        keys.append(pack(np.diff(wanted[found > 0], prepend=np.uint64(0))))
+        counts.append(pack(found[found > 0]))
+    columns = [entries["part"], entries["block"], pa.array(size, pa.int64()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())]
+    return pa.Table.from_arrays(columns, names=entries.column_names)
+
+
+def log_scores(words: Words, counts: list[np.ndarray], total: int) -> np.ndarray:
     """Natural logarithm of each word's score after the words before it.
 
-    The longest n-gram in the tables decides; every shorter step costs ``BACKOFF``.  A word
-    in no table counts as one occurrence.
+    ``counts[n - 1]`` has the total of the n-gram that ends with each word.  The longest n-gram
+    with a total decides; every shorter step costs ``BACKOFF``.  A word without a total counts
+    as one occurrence.
     """
-    counts = [_ending_at(words, n, table) for n, table in enumerate(tables, 1)]
-    score = np.log(np.maximum(counts[0], 1) / max(1, total)) + np.log(BACKOFF) * (len(tables) - 1)
-    for n in range(1, len(tables)):
-        context = np.concatenate([[0], counts[n - 1][:-1]]) if len(words.hash) else counts[n - 1]
+    score = np.log(np.maximum(counts[0], 1) / max(1, total)) + np.log(BACKOFF) * (len(counts) - 1)
+    for n in range(1, len(counts)):
+        context = np.concatenate([[0], counts[n - 1][:-1]])[: len(words.hash)]
         found = (counts[n] > 0) & (context > 0)
-        score[found] = np.log(counts[n][found] / context[found]) + np.log(BACKOFF) * (len(tables) - 1 - n)
+        score[found] = np.log(counts[n][found] / context[found]) + np.log(BACKOFF) * (len(counts) - 1 - n)
     return score
 
 
-def score_documents(docs: DataFrame, tables: list[CountTable], total: int) -> DataFrame:
-    """``doc_id, n_words, log_score`` (sum over all words) and ``mean_log_score`` of each document.
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """``doc_id, n_words, log_score`` (sum over all words) and ``mean_log_score`` of each document,
+    under the counts of all of them.
 
     A null or wordless text has the sum 0 and no mean.  Repeated rows score alike, and other
     columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast((tables, total))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    blocks = deal_blocks(docs)
+    total = blocks.agg(F.sum("n_words")).first()[0] or 0
+    ngrams = max(1, total * order)
+    bits = min(64, SPARE_BITS + ngrams.bit_length())
+    part_bits = (ngrams // PART_NGRAMS).bit_length()
+
+    def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        own = _read_entries(entries)
+        known, totals = add_up(np.concatenate([np.zeros(0, np.uint64), *[k for k, _ in own]]), np.concatenate([np.zeros(0, np.int64), *[c for _, c in own]]))
+        out = []
+        for batch in texts.to_batches():
             for begin, end in slices(batch["text"]):
-                part = batch.slice(begin, end - begin)
-                words = find_words(part["text"])
-                sums = np.concatenate([[0.0], np.cumsum(log_scores(words, *model.value))])
-                n, score = np.diff(words.first), sums[words.first[1:]] - sums[words.first[:-1]]
-                mean = pa.array(score / np.maximum(n, 1), mask=n == 0)
-                columns = [part["doc_id"], pa.array(n), pa.array(np.where(n == 0, 0.0, score)), mean]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "log_score", "mean_log_score"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "doc_id long, n_words long, log_score double, mean_log_score double")
+                words = find_words(batch["text"].slice(begin, end - begin))
+                counts = []
+                for n in range(1, order + 1):
+                    hashes, first = window_hashes(words, n)
+                    counts.append(np.zeros(len(words.hash), np.int64))
+                    counts[-1][first + n - 1] = look_up(known, totals, hashes >> np.uint64(64 - bits))
+                sums = np.concatenate([[0.0], np.cumsum(log_scores(words, counts, total))])
+                n_words, score = np.diff(words.first), sums[words.first[1:]] - sums[words.first[:-1]]
+                score[n_words == 0] = 0.0
+                mean = pa.array(score / np.maximum(n_words, 1), mask=n_words == 0)
+                columns = [batch["doc_id"].slice(begin, end - begin), pa.array(n_words), pa.array(score), mean]
+                out.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "log_score", "mean_log_score"]))
+        return pa.Table.from_batches(out)
+
+    joined = count_ngrams(blocks, order, bits, part_bits).groupBy("part").applyInArrow(join_totals, ENTRIES)
+    texts = blocks.select("block", "doc_id", "text")
+    return texts.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents under a model of the same corpus."""
-    docs = read_table(spark, sf_dir, "documents")
-    return score_documents(docs, *learn_model(docs))
+    return score_documents(read_table(spark, sf_dir, "documents"))
