@@ -2,11 +2,11 @@
 
 N-grams of all orders are counted over all documents.  Documents lie in blocks; a block sends
 each of its n-grams once, with its count, to the part of the count table that the n-gram's hash
-names.  Joined with the totals there, they return to their block, where the scores of words
-are summed per document.  An n-gram that half of all documents share is still one entry per
+names.  The totals from there are joined back to the block, where the scores of words are
+summed per document.  An n-gram that half of all documents share is still one entry per
 block, so no part of the table is larger than others.  Nothing is held by the driver.
 
-Entries travel as packed arrays, many to a row.  A hash has ``SPARE_BITS`` more bits than it
+N-grams and texts travel as packed arrays, many to a row.  A hash has ``SPARE_BITS`` more bits than it
 takes to number the n-grams of the corpus, so the chance that one takes another's count is
 below one in ten million at any size.
 """
@@ -33,7 +33,6 @@ BLOCK_BYTES = 1 << 24
 PART_NGRAMS = 1 << 22
 
 SCORES = "doc_id long, n_words long, log_score double, mean_log_score double"
-ENTRIES = "part long, block long, size long, ngrams binary, counts binary"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -72,79 +71,81 @@ def look_up(ngrams: np.ndarray, totals: np.ndarray, wanted: np.ndarray) -> np.nd
     return out
 
 
+def freeze(batches: list[pa.RecordBatch]) -> bytes:
+    """Rows as one compressed value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        for batch in batches:
+            stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def thaw(value: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    """The batches that ``freeze`` was given."""
+    yield from pa.ipc.open_stream(value.as_buffer())
+
+
 def deal_blocks(docs: DataFrame) -> DataFrame:
-    """Write ``doc_id, text`` with the number of words and a block of about ``BLOCK_BYTES`` of text."""
+    """Write ``doc_id, text`` in blocks of about ``BLOCK_BYTES`` of text, one row each, with their numbers of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, filled = TaskContext.get().partitionId() << 32, 0
+        block, waiting, filled, n_words = TaskContext.get().partitionId() << 32, [], 0, 0
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"block": [block], "n_words": [n_words], "docs": [freeze(waiting)]})
+
         for batch in batches:
             for begin, end in slices(batch["text"]):
                 part = batch.slice(begin, end - begin)
                 words = find_words(part["text"])
-                if filled and filled + len(words.data) > BLOCK_BYTES:
-                    block, filled = block + 1, 0
+                if waiting and filled + len(words.data) > BLOCK_BYTES:
+                    yield row()
+                    block, waiting, filled, n_words = block + 1, [], 0, 0
+                waiting.append(part)
                 filled += len(words.data)
-                columns = [pa.array(np.full(len(part), block)), part["doc_id"], part["text"], pa.array(np.diff(words.first))]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "text", "n_words"])
+                n_words += len(words.hash)
+        if waiting:
+            yield row()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return written(rows.mapInArrow(run, "block long, doc_id long, text string, n_words long"), "text-blocks")
+    return written(rows.mapInArrow(run, "block long, n_words long, docs binary"), "text-blocks")
+
+
+def block_ngrams(docs: pa.Scalar, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of orders 1 to ``order`` in a block, ascending, and their counts."""
+    words = (find_words(batch["text"]) for batch in thaw(docs))
+    return add_up(np.concatenate([window_hashes(w, n)[0] for w in words for n in range(1, order + 1)]) >> np.uint64(64 - bits))
 
 
 def count_ngrams(blocks: DataFrame, order: int, bits: int, part_bits: int) -> DataFrame:
-    """Per block and part of the count table, the block's distinct n-grams of orders 1 to ``order``."""
-
-    def entries(block: int, hashes: list[np.ndarray]) -> pa.RecordBatch:
-        ngrams, counts = add_up(np.concatenate([np.zeros(0, np.uint64), *hashes]) >> np.uint64(64 - bits))
-        part = (ngrams >> np.uint64(bits - part_bits)).astype(np.int64)
-        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        rows = [
-            (int(part[a]), block, b - a, pack(np.diff(ngrams[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
-        ]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        types = [pa.int64()] * 3 + [pa.binary()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "block", "size", "ngrams", "counts"])
+    """A row per block and part of the count table, with the n-grams that the block has there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, waiting = None, []
         for batch in batches:
-            block = batch["block"].to_numpy()
-            starts = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(block)).tolist()
-            for first, last in zip(starts[:-1], starts[1:], strict=True):
-                if current != block[first]:
-                    if waiting:
-                        yield entries(current, waiting)
-                    current, waiting = int(block[first]), []
-                texts = batch["text"].slice(first, last - first)
-                for begin, end in slices(texts):
-                    words = find_words(texts.slice(begin, end - begin))
-                    waiting += [window_hashes(words, n)[0] for n in range(1, order + 1)]
-        if waiting:
-            yield entries(current, waiting)
-
-    return blocks.select("block", "text").mapInArrow(run, ENTRIES)
-
-
-def _read_entries(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    columns = (entries["size"].to_pylist(), entries["ngrams"], entries["counts"])
-    return [(np.cumsum(unpack(k, n), dtype=np.uint64), unpack(c, n).astype(np.int64)) for n, k, c in zip(*columns, strict=True)]
+            for block, docs in zip(batch["block"], batch["docs"], strict=True):
+                ngrams, counts = block_ngrams(docs, order, bits)
+                part = (ngrams >> np.uint64(bits - part_bits)).astype(np.int64)
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                columns = {
+                    "part": part[first],
+                    "block": np.full(len(first), block.as_py()),
+                    "size": np.diff(first, append=len(part)),
+                    "ngrams": pa.array([pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(ngrams, first)[1:]], pa.binary()),
+                    "counts": pa.array([pack(x) for x in np.split(counts, first)[1:]], pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return blocks.select("block", "docs").mapInArrow(run, "part long, block long, size long, ngrams binary, counts binary")
 
 
 def join_totals(entries: pa.Table) -> pa.Table:
-    """The entries of one part of the count table with totals over all blocks, from ``LEAST_COUNT`` on."""
-    own = _read_entries(entries)
-    ngrams, totals = add_up(np.concatenate([k for k, _ in own]), np.concatenate([c for _, c in own]))
-    frequent = totals >= LEAST_COUNT
-    ngrams, totals = ngrams[frequent], totals[frequent]
-    size, keys, counts = [], [], []
-    for wanted, _ in own:
-        found = look_up(ngrams, totals, wanted)
-        size.append(int((found > 0).sum()))
-        keys.append(pack(np.diff(wanted[found > 0], prepend=np.uint64(0))))
-        counts.append(pack(found[found > 0]))
-    columns = [entries["part"], entries["block"], pa.array(size, pa.int64()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())]
-    return pa.Table.from_arrays(columns, names=entries.column_names)
+    """For each block with n-grams in this part of the count table, their totals over all blocks, in order."""
+    size = entries["size"].to_pylist()
+    own = [np.cumsum(unpack(x, n), dtype=np.uint64) for x, n in zip(entries["ngrams"], size, strict=True)]
+    counts = [unpack(x, n).astype(np.int64) for x, n in zip(entries["counts"], size, strict=True)]
+    ngrams, totals = add_up(np.concatenate(own), np.concatenate(counts))
+    found = pa.array([pack(totals[np.searchsorted(ngrams, x)]) for x in own], pa.binary())
+    return entries.select(["part", "block", "size"]).append_column("totals", [found])
 
 
 def log_scores(words: Words, counts: list[np.ndarray], total: int) -> np.ndarray:
@@ -175,29 +176,33 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     bits = min(64, SPARE_BITS + ngrams.bit_length())
     part_bits = (ngrams // PART_NGRAMS).bit_length()
 
-    def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
-        own = _read_entries(entries)
-        known, totals = add_up(np.concatenate([np.zeros(0, np.uint64), *[k for k, _ in own]]), np.concatenate([np.zeros(0, np.int64), *[c for _, c in own]]))
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = block["docs"][0]
+        known, _ = block_ngrams(docs, order, bits)
+        answers = answers.sort_by("part")
+        totals = [unpack(x, n).astype(np.int64) for x, n in zip(answers["totals"], answers["size"].to_pylist(), strict=True)]
+        totals = np.concatenate([np.zeros(0, np.int64), *totals])
+        frequent = totals >= LEAST_COUNT
+        known, totals = known[frequent], totals[frequent]
         out = []
-        for batch in texts.to_batches():
-            for begin, end in slices(batch["text"]):
-                words = find_words(batch["text"].slice(begin, end - begin))
-                counts = []
-                for n in range(1, order + 1):
-                    hashes, first = window_hashes(words, n)
-                    counts.append(np.zeros(len(words.hash), np.int64))
-                    counts[-1][first + n - 1] = look_up(known, totals, hashes >> np.uint64(64 - bits))
-                sums = np.concatenate([[0.0], np.cumsum(log_scores(words, counts, total))])
-                n_words, score = np.diff(words.first), sums[words.first[1:]] - sums[words.first[:-1]]
-                score[n_words == 0] = 0.0
-                mean = pa.array(score / np.maximum(n_words, 1), mask=n_words == 0)
-                columns = [batch["doc_id"].slice(begin, end - begin), pa.array(n_words), pa.array(score), mean]
-                out.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "log_score", "mean_log_score"]))
+        for batch in thaw(docs):
+            words = find_words(batch["text"])
+            counts = []
+            for n in range(1, order + 1):
+                hashes, first = window_hashes(words, n)
+                counts.append(np.zeros(len(words.hash), np.int64))
+                counts[-1][first + n - 1] = look_up(known, totals, hashes >> np.uint64(64 - bits))
+            sums = np.concatenate([[0.0], np.cumsum(log_scores(words, counts, total))])
+            n_words, log_score = np.diff(words.first), sums[words.first[1:]] - sums[words.first[:-1]]
+            log_score[n_words == 0] = 0.0
+            mean = pa.array(log_score / np.maximum(n_words, 1), mask=n_words == 0)
+            columns = [batch["doc_id"], pa.array(n_words), pa.array(log_score), mean]
+            out.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "log_score", "mean_log_score"]))
         return pa.Table.from_batches(out)
 
-    joined = count_ngrams(blocks, order, bits, part_bits).groupBy("part").applyInArrow(join_totals, ENTRIES)
-    texts = blocks.select("block", "doc_id", "text")
-    return texts.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, SCORES)
+    entries = count_ngrams(blocks, order, bits, part_bits)
+    answers = entries.groupBy("part").applyInArrow(join_totals, "part long, block long, size long, totals binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
