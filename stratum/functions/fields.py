@@ -38,11 +38,6 @@ def first_truthy(values: Sequence[Column]) -> Column:
     return result
 
 
-def resolve(entries: Column, aliases: Sequence[str]) -> Column:
-    """Resolve a field spelled several ways: first truthy alias, else the last alias's value."""
-    return first_truthy([entry(entries, k) for k in aliases])
-
-
 def geometry_text(geometry: Column, key: str) -> Column:
     """Text of the geometry entry ``key`` (NULL without geometry)."""
     return F.get(F.filter(geometry, lambda e: e["key"] == F.lit(key)), 0)["text"]

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 # Box-plot whiskers reach the farthest values within 1.5 IQR of the quartiles.
 WHISKER_IQR = 1.5
+# An exact quantile is searched among the rows within this share of all rows on either side of
+# it; the approximate quantiles that mark them are off by a tenth of that at most.
+QUANTILE_MARGIN = 0.001
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -93,9 +96,49 @@ def pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
+def _quantile(df: DataFrame, col: str, p: float) -> DataFrame:
+    """One row with the exact ``p`` quantile of ``col``; NULL without values.
+
+    Approximate quantiles mark a narrow range around it.  Rows below the range are only
+    counted, equal values inside it are counted together, and what lies above is left out.
+    """
+    v = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    marks = F.array(F.lit(max(0.0, p - QUANTILE_MARGIN)), F.lit(min(1.0, p + QUANTILE_MARGIN)))
+    accuracy = int(10 / QUANTILE_MARGIN)
+    near = v.agg(
+        F.count("_v").alias("_rows"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", marks, accuracy).alias("_marks"),
+    )
+    # The margin must span some rows, or rounding could put the quantile outside it.
+    wide = F.col("_rows") * F.lit(QUANTILE_MARGIN) < 10
+    near = near.select(
+        (F.lit(p) * (F.col("_rows") - 1)).alias("_at"),
+        F.when(wide, F.col("_min")).otherwise(F.col("_marks")[0]).alias("_lo"),
+        F.when(wide, F.col("_max")).otherwise(F.col("_marks")[1]).alias("_hi"),
+    )
+    counts = (
+        v.crossJoin(F.broadcast(near))
+        .where(F.col("_v") <= F.col("_hi"))
+        .groupBy("_at", F.when(F.col("_v") < F.col("_lo"), F.lit(float("-inf"))).otherwise(F.col("_v")).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    upto = counts.withColumn("_upto", F.sum("_n").over(Window.partitionBy("_at").orderBy("_v")))
+    low, high = F.floor("_at"), F.ceil("_at")
+    found = upto.agg(
+        F.first("_at").alias("_at"),
+        F.min(F.when(F.col("_upto") > low, F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_upto") > high, F.col("_v"))).alias("_b"),
+    )
+    between = (high - F.col("_at")) * F.col("_a") + (F.col("_at") - low) * F.col("_b")
+    return found.select(F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(between).alias(f"_q_{col}"))
+
+
 def quantile_cutoffs(df: DataFrame, cols: Sequence[str], p: float) -> DataFrame:
     """One row with the exact, linearly interpolated ``p`` quantile of each column."""
-    return df.agg(*[F.percentile(F.col(c), F.lit(p)).alias(f"_q_{c}") for c in cols])
+    cut = _quantile(df, cols[0], p)
+    for c in cols[1:]:
+        cut = cut.crossJoin(F.broadcast(_quantile(df, c, p)))
+    return cut
 
 
 def trim_at_quantile(df: DataFrame, cols: Sequence[str], p: float) -> DataFrame:
@@ -109,11 +152,16 @@ def trim_at_quantile(df: DataFrame, cols: Sequence[str], p: float) -> DataFrame:
 
 
 def box_plot(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of ``value`` per distinct non-null ``group``."""
-    rows = df.where(F.col(group).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    """Quartiles, whiskers and outlier counts of ``value`` per distinct non-null ``group``.
+
+    Everything is computed from the number of rows per group and value.
+    """
+    rows = df.where(F.col(group).isNotNull()).groupBy(group, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     quart = rows.groupBy(group).agg(
-        F.count("_v").alias("n"),
-        F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))), F.lit(0)).alias("n"),
+        F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n")).alias("_q"),
     ).select(
         group,
         "n",
@@ -130,7 +178,9 @@ def box_plot(df: DataFrame, group: str, value: str) -> DataFrame:
         .agg(
             F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("whisker_lo"),
             F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("whisker_hi"),
-            F.count_if((F.col("_v") < F.col("_lo_fence")) | (F.col("_v") > F.col("_hi_fence"))).alias("outliers"),
+            F.sum(
+                F.when((F.col("_v") < F.col("_lo_fence")) | (F.col("_v") > F.col("_hi_fence")), F.col("_n"))
+            ).alias("outliers"),
         )
     )
     return quart.join(whiskers, group, "left").select(

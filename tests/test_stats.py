@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,19 @@ def test_approximate_quantiles_stay_within_rank_error(spark, small_dir):
         for p, name in ((0.5, "p50"), (0.9, "p90")):
             ranks = [i + 1 for i, x in enumerate(values) if x == row[name]]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("p", [0.0, 0.25, 0.95, 1.0])
+@pytest.mark.parametrize("n", [1, 2, 11, 10_001, 30_000])
+def test_exact_quantiles_of_skewed_values(spark, p, n):
+    rng = np.random.default_rng(n)
+    values = np.round(rng.pareto(1.0, n) * 10, 2)
+    values[: n // 3] = 7.5
+    rows = spark.createDataFrame(pd.DataFrame({"v": values, "w": -values})).repartition(5)
+    got = stats.quantile_cutoffs(rows, ["v", "w"], p).collect()
+    assert len(got) == 1
+    assert list(got[0]) == pytest.approx([np.quantile(values, p), np.quantile(-values, p)], rel=1e-12)
+
+
+def test_quantile_of_nothing_is_null(spark):
+    assert [tuple(r) for r in stats.quantile_cutoffs(_frame(spark, []), ["v"], 0.5).collect()] == [(None,)]
