@@ -21,11 +21,12 @@ def entry(entries: Column, key: str) -> Column:
 
 
 def is_truthy(e: Column) -> Column:
-    """A value a Python ``or`` chain would accept: a non-zero number or a non-empty string."""
+    """A value a Python ``or`` chain would accept: a non-zero number, a non-empty string or true."""
     number = e["text"].try_cast("double")
     return (
         F.when(e["kind"].isin(*NUMBER_KINDS), F.coalesce(~(number == F.lit(0.0)), F.lit(False)))
         .when(e["kind"] == F.lit("string"), F.coalesce(F.length(e["text"]) > 0, F.lit(False)))
+        .when(e["kind"] == F.lit("bool"), F.coalesce(e["text"] == F.lit("true"), F.lit(False)))
         .otherwise(F.lit(False))
     )
 

@@ -2,12 +2,13 @@
 
 Stages run in order and any failure propagates (nothing is swallowed).  The three data sets
 are independent, so their chains are submitted from separate threads and Spark runs their
-jobs side by side; the reports run once the marts are published.
+jobs side by side.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from stratum.plans import ev, indicators, staging, wells, wells_reports
 from stratum.session import new_run_folder, read_table
 from stratum.sources import pages as P
+from stratum.sources.csv_drops import read_csv_drops
 from stratum.sources.snapshots import SnapshotTable
 
 STAGES = ("staging", "mart", "reports")
@@ -48,7 +50,7 @@ def refresh_wells(
     if stage is not None and stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {STAGES}")
     stamp = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    run = f"{warehouse}/runs/{stamp:%Y%m%dT%H%M%S}"
+    run = f"{warehouse}/runs/{stamp:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staging_root, mart_root = f"{warehouse}/staging", f"{warehouse}/mart"
     done = []
     todo = STAGES if stage is None else (stage,)
@@ -96,21 +98,43 @@ def refresh_all(
     initial_wells_mart: DataFrame | None = None,
     allow_partial: bool = False,
 ) -> DataFrame:
-    """Refresh the three data sets side by side, then the wells reports; return a summary."""
+    """Refresh the three data sets side by side, each from its input to its last table; return a summary."""
     with ThreadPoolExecutor(max_workers=3) as pool:
         futures = [
-            pool.submit(
-                refresh_wells, spark, pages, f"{warehouse}/wells", "staging", None, allow_partial
-            ),
+            pool.submit(refresh_wells, spark, pages, f"{warehouse}/wells", None, initial_wells_mart, allow_partial),
             pool.submit(refresh_indicators, spark, obs, warehouse),
             pool.submit(refresh_ev, spark, ev_raw, warehouse),
         ]
         rows = [r for f in futures for r in f.result()]
-    rows += refresh_wells(spark, None, f"{warehouse}/wells", "mart", initial_wells_mart)
-    rows += refresh_wells(spark, None, f"{warehouse}/wells", "reports")
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def fetch_and_refresh(
+    spark: SparkSession,
+    warehouse: str,
+    wells_xml_url: str,
+    wells_json_url: str,
+    indicator_url: str,
+    ev_csv_path: str,
+    run_id: int = 1,
+    wells_options: dict | None = None,
+    indicator_options: dict | None = None,
+    allow_partial: bool = False,
+) -> DataFrame:
+    """Fetch the wells service, the indicator API and the CSV drops, and refresh everything from them.
+
+    ``wells_options`` go to ``staging.fetch_run_pages``, ``indicator_options`` to the paged API
+    source.  Fetched pages are written before they are used, so no page is requested twice.
+    """
+    pages = staging.fetch_run_pages(spark, run_id, wells_xml_url, wells_json_url, **(wells_options or {}))
+    fetched = indicators.read_api(spark, indicator_url, **(indicator_options or {}))
+    folder = new_run_folder(spark, "indicator-pages")
+    fetched.write.parquet(folder)
+    obs = indicators.records_from_pages(spark.read.schema(fetched.schema).parquet(folder), allow_partial)
+    ev_raw = read_csv_drops(spark, ev_csv_path, ev.CSV_FIELDS)
+    return refresh_all(spark, warehouse, pages, obs, ev_raw, allow_partial=allow_partial)
+
+
 def row_counts(docs: DataFrame, wells_mart: DataFrame, obs: DataFrame, ev_raw: DataFrame) -> DataFrame:
     """Rows of each loaded table, computed as one union of counts."""
     parts = [

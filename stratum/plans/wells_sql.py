@@ -22,7 +22,8 @@ def _entry(key: str) -> str:
 def _truthy(e: str) -> str:
     return (
         f"(CASE WHEN {e}.kind IN ('int', 'float') THEN coalesce(TRY_CAST({e}.text AS DOUBLE) <> 0, false) "
-        f"WHEN {e}.kind = 'string' THEN coalesce(length({e}.text) > 0, false) ELSE false END)"
+        f"WHEN {e}.kind = 'string' THEN coalesce(length({e}.text) > 0, false) "
+        f"WHEN {e}.kind = 'bool' THEN coalesce({e}.text = 'true', false) ELSE false END)"
     )
 
 

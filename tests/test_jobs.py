@@ -1,11 +1,12 @@
 """Staging summaries against plain-Python versions; refresh jobs end to end."""
 
+import json
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from stratum.plans import refresh, staging, wells, wells_reports
+from stratum.plans import ev, refresh, staging, wells, wells_reports
 from stratum.sources.snapshots import SnapshotTable
 
 
@@ -83,3 +84,24 @@ def test_all_datasets_refresh(spark, small_dir):
         ("wells", "staging"), ("wells", "mart"), ("wells", "reports"), ("indicators", "mart"), ("ev", "mart"),
     }
     assert all(r["rows"] > 0 for r in summary)
+
+
+def test_services_and_files_to_marts_in_one_call(spark, tmp_path, scratch):
+    # Made-up responses: XML pages with enough records, so the missing JSON pages are never asked for.
+    for offset, n in ((0, 10), (10, 4)):
+        wells = "".join(f"<Feature><Attributes><WELL_ID>W{offset + i}</WELL_ID></Attributes></Feature>" for i in range(n))
+        (tmp_path / f"xml-{offset}.xml").write_text(f"<FeatureSet>{wells}</FeatureSet>")
+    record = {"indicator": {"id": "I", "value": "Output"}, "country": {"id": "C", "value": "Land"}, "date": "2020", "value": 1.5}
+    (tmp_path / "page-1.json").write_text(json.dumps([{"page": 1, "pages": 1, "lastupdated": "2024-01-01"}, [record]]))
+    drops = tmp_path / "drops"
+    drops.mkdir()
+    values = {"dol_vehicle_id": "17", "modified_at": "2024-01-01T00:00:00"}
+    (drops / "a.csv").write_text(",".join(ev.CSV_FIELDS) + "\n" + ",".join(values.get(c, "") for c in ev.CSV_FIELDS) + "\n")
+    base = f"file://{tmp_path}"
+    summary = refresh.fetch_and_refresh(
+        spark, scratch, base + "/xml-{offset}.xml", base + "/json-{offset}.json", base + "/page-{page}.json", str(drops),
+        wells_options={"xml_page_size": 10}, indicator_options={"pageSize": 50},
+    )
+    rows = {(r["dataset"], r["stage"]): r["rows"] for r in summary.collect()}
+    assert rows[("wells", "staging")] == 14 and rows[("wells", "mart")] == 14 and rows[("indicators", "mart")] == 1
+    assert ("wells", "reports") in rows and ("ev", "mart") in rows
