@@ -166,12 +166,12 @@ def main_text(html: str | None) -> str:
     root, pieces, elements = parse_page(html)
     _weigh(elements)
     best = max(elements, key=lambda x: sum(c.density for c in x.children if c.tag not in INLINE) or x.density / 2)
-    path, threshold = best, best.density
-    kept = [best]
-    while path.parent:
-        threshold = min(threshold, path.parent.density)
-        kept += [x for x in path.parent.children if x is not path and x.chars and x.density >= max(threshold, best.density)]
-        path = path.parent
+    path = [best]
+    while path[-1].parent and path[-1].tag != "body":
+        path.append(path[-1].parent)
+    threshold = min(x.density for x in path)
+    beside = (x for below, above in zip(path, path[1:], strict=False) for x in above.children if x is not below)
+    kept = [best, *(x for x in beside if x.chars and x.density >= threshold)]
     blocks: list[str] = []
     for x in sorted(kept, key=lambda x: x.begin):
         block: list[str] = []

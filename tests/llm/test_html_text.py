@@ -19,6 +19,15 @@ def test_pages_without_semantic_elements():
     assert main_text(page) == f"{LONG} {LONG} short"
 
 
+def test_article_in_sections():
+    def section(size):
+        return "<section>" + f"<p>{(LONG * 3)[:size]}</p>" * 3 + "</section>"
+
+    menu = "".join(f'<li><a href="/{i}">Entry {i} of a menu</a></li>' for i in range(20))
+    page = f"<body><ul>{menu}</ul><div>{section(300)}{section(280)}</div></body>"
+    assert main_text(page) == " ".join([(LONG * 3)[:300]] * 3 + [(LONG * 3)[:280]] * 3)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>a<p>b", "</div></p><b>x", "<p class='a\" b>t</p>", "<!-- open <p>x", "<script>x"]
     texts = ["", "", "", "plain text", "a b", "x", "t", "", ""]
