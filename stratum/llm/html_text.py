@@ -3,7 +3,8 @@
 Every element gets its characters per tag, less for text that mostly links elsewhere.  The
 element whose children have the largest densities in sum is the article.  The least density
 on its path from the page's body is the threshold for parts of the article beside it.
-Elements that name themselves as menus, adverts and the like are left out from the start.
+Elements that name themselves as menus, adverts and the like are left out before that, unless
+they hold the article.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
     re.S | re.I,
 )
-LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none\b", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -53,7 +54,7 @@ NO_ARTICLE = {
 }
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     parent: Element | None
@@ -65,15 +66,27 @@ class Element:
     link_chars: int = 0
     link_tags: int = 0
     density: float = 0.0
+    named: bool = False
+    plain: int = 0
 
 
-def _left_out(tag: str, attributes: str, article: bool) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)} if text else {}
+
+
+def _left_out(tag: str, attributes: dict[str, str], article: bool) -> bool:
     if tag in NEVER_TEXT or (tag == "header" and not article):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    words = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(NO_ARTICLE) or HIDDEN.search(attributes) is not None
+    hidden = attributes.get("hidden", "false").lower() != "false" or attributes.get("aria-hidden", "").lower() == "true"
+    return hidden or NOT_SHOWN.search(attributes.get("style", "")) is not None
+
+
+def _named(attributes: dict[str, str]) -> bool:
+    """Whether class, id or role have a word that marks an element as no part of the article."""
+    labels = " ".join(attributes.get(x, "") for x in ("class", "id", "role")).lower()
+    return not NO_ARTICLE.isdisjoint(re.split(r"[^a-z]+", labels))
 
 
 def parse_page(html: str) -> tuple[Element, list[str | None], list[Element]]:
@@ -127,11 +140,12 @@ def parse_page(html: str) -> tuple[Element, list[str | None], list[Element]]:
         if tag in VOID:
             at.tags += 1
             continue
-        if skipped or _left_out(tag, token[4], any(t in ("article", "main") for t, _ in stack)):
+        attributes = _attributes(token[4])
+        if skipped or _left_out(tag, attributes, any(t in ("article", "main") for t, _ in stack)):
             skipped += 1
             stack.append((tag, None))
             continue
-        element = Element(tag, at, begin=len(pieces), tags=1, link_tags=int(tag == "a"))
+        element = Element(tag, at, begin=len(pieces), tags=1, link_tags=int(tag == "a"), named=_named(attributes))
         at.children.append(element)
         elements.append(element)
         stack.append((tag, element))
@@ -141,6 +155,39 @@ def parse_page(html: str) -> tuple[Element, list[str | None], list[Element]]:
     return root, pieces, elements
 
 
+def _drop_named(pieces: list[str | None], elements: list[Element]) -> list[Element]:
+    """The elements without those that name themselves as no part of the article; their text is emptied.
+
+    A name may also be that of a wrapper.  So an element stays if it holds the largest article
+    or main element, or most of that element's text outside links.  A page with neither counts
+    as one article.
+    """
+    for x in reversed(elements):
+        x.plain += x.chars - x.link_chars
+        if x.parent:
+            x.parent.plain += x.plain
+    holders, article = set(), elements[0]
+    found = [max((x for x in elements if x.tag == tag and not x.named), key=lambda x: x.plain, default=None) for tag in ("article", "main")]
+    for x in filter(None, found):
+        article = x if article is elements[0] or x.plain >= article.plain else article
+        while x:
+            holders.add(id(x))
+            x = x.parent
+    left, dropped = [], set()
+    for x in elements:
+        if id(x.parent) in dropped:
+            dropped.add(id(x))
+        elif x.named and x.tag not in ("html", "body", "article", "main") and id(x) not in holders and not (
+            article.begin <= x.begin and x.end <= article.end and 2 * x.plain > article.plain
+        ):
+            dropped.add(id(x))
+            x.parent.children.remove(x)
+            pieces[x.begin : x.end] = [""] * (x.end - x.begin)
+        else:
+            left.append(x)
+    return left
+
+
 def _weigh(elements: list[Element]) -> None:
     """Set each element's density: characters per tag, lowered by its share of link text and link tags."""
     for x in reversed(elements):
@@ -164,6 +211,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root, pieces, elements = parse_page(html)
+    elements = _drop_named(pieces, elements)
     _weigh(elements)
     best = max(elements, key=lambda x: sum(c.density for c in x.children if c.tag not in INLINE) or x.density / 2)
     path = [best]

@@ -1,3 +1,5 @@
+import pytest
+
 from stratum.llm.html_text import extract_pages, main_text
 
 LONG = "Words of the article go on for a while, so that this block is dense enough to stand out from all menus."
@@ -28,6 +30,14 @@ def test_article_in_sections():
     assert main_text(page) == " ".join([(LONG * 3)[:300]] * 3 + [(LONG * 3)[:280]] * 3)
 
 
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="overflow-hidden"', 'style="overflow: hidden"', 'data-id="menu"'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_with_telling_names(wrapper, tag):
+    page = f"""<body><div class="ad">{LONG} {LONG} {LONG}</div><div {wrapper}><{tag}><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></{tag}>
+    <div class="sidebar">Other things</div></div><div hidden>{LONG}</div><div style="display: none">{LONG}</div></body>"""
+    assert main_text(page) == " ".join([LONG] * 4)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>a<p>b", "</div></p><b>x", "<p class='a\" b>t</p>", "<!-- open <p>x", "<script>x"]
     texts = ["", "", "", "plain text", "a b", "x", "t", "", ""]
