@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,11 +191,29 @@ def cut(text: str, index: ItemIndex, max_coverage: float) -> str | None:
             return text
         if found[0].n_hit > max_coverage * counts[0]:
             return None
-        data, parts, at = text.encode(), [], 0
-        for _, _, start, end in found[0].spans:
-            parts.append(data[at:start])
-            at = end
-        text = b"\n".join([*parts, data[at:]]).decode()
+        text = without(text, [(start, end) for _, _, start, end in found[0].spans])
+
+
+def without(text: str, ranges: list[tuple[int, int]]) -> str:
+    """``text`` with a line break in place of each range of its bytes."""
+    data, parts, at = text.encode(), [], 0
+    for start, end in ranges:
+        parts.append(data[at:start])
+        at = end
+    return b"\n".join([*parts, data[at:]]).decode()
+
+
+def add_matches(texts: pa.Array, before: pa.Array, index: ItemIndex) -> tuple[np.ndarray, pa.Array]:
+    """The number of words of each text, and its matches with the items of ``index`` and those ``before``."""
+    counts, found = match_texts(texts, index)
+    rows = before.to_pylist() if before.null_count < len(before) else [None] * len(before)
+    for r, match in found.items():
+        if rows[r]:
+            match.items.update(rows[r]["items"])
+            for span in sorted(tuple(x.values()) for x in rows[r]["spans"]):
+                match.add(span)
+        rows[r] = match.as_row()
+    return counts, pa.array(rows, before.type)
 
 
 def item_groups(items: DataFrame, group_words: int = GROUP_WORDS, window: int = WINDOW) -> Iterator[ItemIndex]:
@@ -229,15 +248,7 @@ def match_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW, gro
             for batch in batches:
                 for begin, end in slices(batch["text"]):
                     part = batch.slice(begin, end - begin)
-                    counts, found = match_texts(part["text"], shared.value)
-                    before = part["match"].to_pylist() if part["match"].null_count < len(part) else [None] * len(part)
-                    for r, old in enumerate(before):
-                        if old and r in found:
-                            found[r].items.update(old["items"])
-                            for span in sorted(tuple(x.values()) for x in old["spans"]):
-                                found[r].add(span)
-                    rows = [found[r].as_row() if r in found else before[r] for r in range(len(part))]
-                    match = pa.array(rows, part["match"].type)
+                    counts, match = add_matches(part["text"], part["match"], shared.value)
                     yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.array(counts), match], names=part.schema.names)
 
         if k:
@@ -256,28 +267,70 @@ def remove_matches(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5,
     """``docs`` with every hit span cut out of ``text``.
 
     A document with more than ``max_coverage`` of its words in such spans is removed.  All
-    other rows and columns stay; texts without a match are unchanged.
+    other rows and columns stay; texts without a match are unchanged.  The spans of all items
+    are judged and cut together, however many groups of ``group_words`` words the items fill.
     """
+    groups = [docs.sparkSession.sparkContext.broadcast(index) for index in item_groups(items, group_words)]
+    if len(groups) > 1:
+        return _remove_in_passes(docs, groups, max_coverage)
     schema, at = docs.schema, docs.columns.index("text")
-    df = docs
-    for index in item_groups(items, group_words):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for begin, end in slices(batch.column(at)):
-                    part = batch.slice(begin, end - begin)
-                    _, found = match_texts(part.column(at), shared.value)
-                    if found:
-                        texts, keep = part.column(at).to_pylist(), np.ones(len(part), dtype=bool)
-                        for r in found:
-                            texts[r] = cut(texts[r], shared.value, max_coverage)
-                            keep[r] = texts[r] is not None
-                        part = part.set_column(at, part.schema.field(at), pa.array(texts, part.column(at).type)).filter(pa.array(keep))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in slices(batch.column(at)):
+                part = batch.slice(begin, end - begin)
+                _, found = match_texts(part.column(at), groups[0].value)
+                if found:
+                    yield _with_texts(part, at, {r: cut(part.column(at)[r].as_py(), groups[0].value, max_coverage) for r in found})
+                else:
                     yield part
 
-        df = df.mapInArrow(run, schema)
-    return df
+    return docs.mapInArrow(run, schema) if groups else docs
+
+
+def _with_texts(part: pa.RecordBatch, at: int, changed: dict[int, str | None]) -> pa.RecordBatch:
+    """``part`` with other texts in column ``at`` for the rows in ``changed``, and without those where it has None."""
+    texts, keep = part.column(at).to_pylist(), np.ones(len(part), dtype=bool)
+    for r, text in changed.items():
+        texts[r], keep[r] = text, text is not None
+    return part.set_column(at, part.schema.field(at), pa.array(texts, part.column(at).type)).filter(pa.array(keep))
+
+
+def _remove_in_passes(docs: DataFrame, groups: list[Broadcast], max_coverage: float) -> DataFrame:
+    """``remove_matches`` for several groups of items: each is matched in a pass of its own, then all spans are cut.
+
+    Cut texts go through all passes again until none of them matches.
+    """
+    at, last = docs.columns.index("text"), len(docs.columns)
+    df = docs.withColumn("_match", F.lit(None).cast(MATCH))
+    schema, clean = df.schema, None
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed: dict[int, str | None] = {}
+            counts = np.diff(find_words(batch.column(at), NOT_ALPHANUMERIC).first)
+            for r, (text, match) in enumerate(zip(batch.column(at).to_pylist(), batch.column(last).to_pylist(), strict=True)):
+                hit = sum(x["last"] - x["first"] for x in match["spans"])
+                changed[r] = None if hit > max_coverage * counts[r] else without(text, [(x["start"], x["end"]) for x in match["spans"]])
+            left = _with_texts(batch, at, changed)
+            yield left.set_column(last, left.schema.field(last), pa.nulls(len(left), left.column(last).type))
+
+    while True:
+        for shared in groups:
+
+            def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for begin, end in slices(batch.column(at)):
+                        part = batch.slice(begin, end - begin)
+                        _, match = add_matches(part.column(at), part.column(last), shared.value)
+                        yield part.set_column(last, part.schema.field(last), match)
+
+            df = written(df.mapInArrow(run, schema), "item-matches")
+        done = df.where("_match is null").drop("_match")
+        clean = done if clean is None else clean.union(done)
+        df = written(df.where("_match is not null").mapInArrow(cut_all, schema), "cut-texts")
+        if df.isEmpty():
+            return clean
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,6 +62,20 @@ def test_cut_texts_match_nothing_and_others_stay(spark):
     assert all(r.n_hit == 0 for r in match_documents(left, table).collect())
 
 
+def test_removal_does_not_depend_on_item_groups(spark):
+    items = [(k, " ".join(f"item{k}word{i}" for i in range(30))) for k in range(2)]
+    items.append((2, " ".join([*items[0][1].split()[15:], *(f"more{i}" for i in range(15))])))
+    around = [" ".join(f"own{k}word{i}" for i in range(40)) for k in range(3)]
+    overlap = f"{items[0][1]} {items[2][1].split(' ', 15)[15]}"
+    inner = items[0][1].split()
+    nested = " ".join([*inner[:5], items[1][1], *inner[5:]])  # the cut brings the first item together again
+    texts = [f"{around[0]} {items[0][1]} {items[1][1]}", f"{around[0]} {around[1]} {overlap} {around[2]}", " ".join([*around, nested]), around[0], None]
+    docs, table = tables(spark, texts, items)
+    whole, parts = ({r.doc_id: r.text for r in remove_matches(docs, table, group_words=n).collect()} for n in (100_000, 20))
+    assert whole == parts
+    assert set(parts) == {1, 2, 3, 4} and parts[1] == f"{around[0]} {around[1]} \n {around[2]}"
+
+
 def test_empty_tables(spark):
     docs, table = tables(spark, ["a b c"], [(1, "a b c")])
     assert match_documents(docs.limit(0), table).count() == 0
