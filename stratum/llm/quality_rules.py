@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.components import connected_components
 from stratum.llm.shared import join_written, written
 from stratum.session import read_table
 
@@ -20,6 +21,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 LINE_DOCUMENTS = 10
 MIN_LEFT_PERCENT = 20
+MARK_BITS = 4
 
 
 def _trimmed(text: Column) -> Column:
@@ -32,7 +34,7 @@ def line_hash(line: Column) -> Column:
 
 
 def _with_repeats(df: DataFrame) -> DataFrame:
-    """Add ``sketch`` and ``n_repeat_words`` from the column ``words``.
+    """Add ``marks`` and ``n_repeat_words`` from the column ``words``.
 
     A text whose windows are all distinct is done after counting them; only in the others
     are the windows sorted by hash, so that equal ones lie side by side.
@@ -53,15 +55,17 @@ def _with_repeats(df: DataFrame) -> DataFrame:
         "starts", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - p, F.lit(WINDOW))).cast("long")
     )
     covered = F.aggregate(new_words, F.lit(0).cast("long"), lambda total, x: total + x)
-    sketch = F.coalesce(F.array_min("windows"), F.xxhash64("words"))
-    return df.withColumns({"n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")), "sketch": sketch})
+    df = df.withColumn("sorted", F.sort_array("windows"))
+    part = lambda h: F.shiftright(h, 64 - MARK_BITS)
+    marks = F.filter("sorted", lambda h, i: (i == 0) | (part(h) != part(F.get("sorted", i - 1))))
+    return df.withColumns({"n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")), "marks": F.coalesce(marks, F.array(F.xxhash64("words")))})
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``host`` (its source), the signals, ``sketch`` and ``lines``.
+    """One row per document: ``doc_id``, ``host`` (its source), the signals, ``marks`` and ``lines``.
 
     ``n_repeat_words`` counts the words inside windows of five words found twice or more.
-    ``sketch`` is the least window hash, which copies and near copies mostly share.
+    ``marks`` are the least window hashes in each of 16 ranges, most of which near copies share.
     ``lines`` has hash and length of each line with a word.  A null or empty text has
     no words, symbols or lines; other columns of ``docs`` are ignored.
     """
@@ -83,25 +87,46 @@ def text_signals(docs: DataFrame) -> DataFrame:
         (F.size(F.split("text", SYMBOLS)) - 1).cast("long").alias("n_symbols"),
         (F.size("rows") - F.size(F.array_distinct("rows"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        "sketch",
+        "marks",
         lines.alias("lines"),
         F.xxhash64("text").alias("text_hash"),
     )
 
 
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (the least of its group) of texts that are copies of others but for some passages.
+
+    ``texts`` has one row per text, with ``text_hash`` and ``marks``.  Texts with two marks in a
+    row in common are compared with the first such text, and linked if they share at least half
+    of their marks.  Lines that unrelated texts have in common are too few marks for that.
+    """
+    pairs = F.transform("marks", lambda h, i: F.xxhash64(h, F.get("marks", i + 1)))
+    listed = texts.select(F.col("text_hash").alias("b"), F.explode(pairs).alias("pair"))
+    first = listed.groupBy("pair").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a != last").select("pair", "a")
+    links = join_written(listed, written(first, "first-texts"), ["pair"], "inner").where("a != b").select("a", "b").distinct()
+    links = links.join(texts.select(F.col("text_hash").alias("b"), F.col("marks").alias("y")), "b")
+    links = links.join(texts.select(F.col("text_hash").alias("a"), F.col("marks").alias("x")), "a")
+    alike = 2 * F.size(F.array_intersect("x", "y")) >= F.greatest(F.size("x"), F.size("y"))
+    return connected_components(links.where(alike).select("a", "b"))
+
+
 def frequent_lines(signals: DataFrame, min_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """Lines (``host``, ``line``) that at least ``min_documents`` unrelated documents of a host share.
 
-    Copies of one document also share their lines, but are left to deduplication: of the
-    documents with the line at least half must differ in their sketch.  Documents without
-    a host form one host.  Each document counts once, and counts are summed before rows move.
+    Copies and near copies of one document also share their lines, but are left to
+    deduplication: each group of them counts once.  Documents without a host form one host.
     """
-    pairs = signals.select(
-        "host", "sketch", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line")
-    )
-    texts = pairs.groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
-    lines = texts.groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count("*").alias("sketches"))
-    return lines.where((F.col("sketches") >= min_documents) & (2 * F.col("sketches") >= F.col("documents"))).select("host", "line")
+    place = F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull(), "line").alias("place")
+    lines = signals.select("host", "text_hash", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    common = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents)
+    common = written(common.select("host", "line", place), "common-lines")
+    at = join_written(lines.select("text_hash", place), common.select("place"), ["place"], "left_semi")
+    at = written(at.distinct(), "texts-with-common-lines")
+    texts = written(signals.select("text_hash", "marks").distinct().join(at.select("text_hash").distinct(), "text_hash", "left_semi"), "text-marks")
+    roots = copy_groups(texts).withColumnRenamed("node", "text_hash")
+    groups = at.join(roots, "text_hash", "left").select("place", F.coalesce("root", "text_hash").alias("root")).distinct()
+    frequent = groups.groupBy("place").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_documents)
+    return common.join(frequent, "place", "left_semi").select("host", "line")
 
 
 def judge(docs: DataFrame, min_documents: int = LINE_DOCUMENTS, min_left_percent: int = MIN_LEFT_PERCENT) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +146,7 @@ def judge(docs: DataFrame, min_documents: int = LINE_DOCUMENTS, min_left_percent
     listed = frequent.select(F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("no_host"), "line")
     removed = join_written(at, listed, ["host", "no_host", "line"], "inner")
     removed = removed.groupBy("row").agg(F.sum("n").alias("removed"), F.collect_set("line").alias("removed_lines"))
-    df = signals.drop("lines", "sketch").join(removed, "row", "left").drop("row")
+    df = signals.drop("lines", "marks").join(removed, "row", "left").drop("row")
     removed = F.coalesce("removed", F.lit(0).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = 100 * (F.col("length") - removed) < min_left_percent * F.col("length")

@@ -57,6 +57,28 @@ def test_copies_are_no_frequent_lines(spark):
     assert all(r.kept for r in verdicts.collect())
 
 
+def test_copies_do_not_hide_a_line_of_unrelated_documents(spark):
+    shared = " ".join(f"boilerplate{i}" for i in range(15))
+    rows = [(i, f"{prose(i, 60)}\n{shared}", "s") for i in range(15)]
+    rows += [(100 + i, f"{prose(99, 60)}\n{shared}", "s") for i in range(60)]
+    verdicts, frequent = judge(frame(spark, [*rows, (500, shared + "\nhello", "s")]))
+    assert frequent.count() == 1
+    assert {r.doc_id for r in verdicts.collect() if not r.kept} == {500}
+
+
+def test_near_copies_count_once(spark):
+    lines = [prose(k, 40) for k in range(12)]
+    rows = []
+    for i in range(300):  # every near copy has two words of its own
+        words = "\n".join(lines).split(" ")
+        words[i * 7 % len(words)] = f"own{i}"
+        words[i * 31 % len(words)] = f"other{i}"
+        rows.append((i, " ".join(words), "s"))
+    verdicts, frequent = judge(frame(spark, rows))
+    assert frequent.count() == 0
+    assert all(r.kept for r in verdicts.collect())
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)], [(1, "a b", "s"), (1, "a b", "s")]])
 def test_odd_tables(spark, rows):
     found = judge(frame(spark, rows))[0].collect()
