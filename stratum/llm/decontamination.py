@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -153,12 +154,12 @@ def _runs(known: np.ndarray, row: np.ndarray, shortest: int) -> Iterator[tuple[i
     return zip(at[:-1][long].tolist(), at[1:][long].tolist(), strict=True)
 
 
-def match_texts(texts: pa.Array, index: ItemIndex) -> tuple[np.ndarray, dict[int, Match]]:
+def match_texts(texts: pa.Array, index: ItemIndex | None) -> tuple[np.ndarray, dict[int, Match]]:
     """The number of words of each text, and the matches of those texts that have any."""
     words = find_words(texts, NOT_ALPHANUMERIC)
     counts = np.diff(words.first)
     found: dict[int, Match] = {}
-    if not len(words.hash):
+    if index is None or not len(words.hash):
         return counts, found
     number = np.minimum(np.searchsorted(index.vocabulary, words.hash), len(index.vocabulary) - 1)
     known, row = index.vocabulary[number] == words.hash, words.row
@@ -203,7 +204,7 @@ def without(text: str, ranges: list[tuple[int, int]]) -> str:
     return b"\n".join([*parts, data[at:]]).decode()
 
 
-def add_matches(texts: pa.Array, before: pa.Array, index: ItemIndex) -> tuple[np.ndarray, pa.Array]:
+def add_matches(texts: pa.Array, before: pa.Array, index: ItemIndex | None) -> tuple[np.ndarray, pa.Array]:
     """The number of words of each text, and its matches with the items of ``index`` and those ``before``."""
     counts, found = match_texts(texts, index)
     rows = before.to_pylist() if before.null_count < len(before) else [None] * len(before)
@@ -241,7 +242,8 @@ def match_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW, gro
     """
     df = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast(MATCH).alias("match"))
     schema = df.schema
-    for k, index in enumerate(item_groups(items, group_words, window)):
+    groups = item_groups(items, group_words, window)
+    for k, index in enumerate(chain([next(groups, None)], groups)):  # without items, words are still counted
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

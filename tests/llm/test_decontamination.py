@@ -79,4 +79,5 @@ def test_removal_does_not_depend_on_item_groups(spark):
 def test_empty_tables(spark):
     docs, table = tables(spark, ["a b c"], [(1, "a b c")])
     assert match_documents(docs.limit(0), table).count() == 0
-    assert [r.n_hit for r in match_documents(docs, table.limit(0)).collect()] == [0]
+    for none in (table.limit(0), table.selectExpr("item_id", "'...' as text")):
+        assert [(r.n_words, r.n_hit) for r in match_documents(docs, none).collect()] == [(3, 0)]
