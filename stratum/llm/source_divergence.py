@@ -12,6 +12,9 @@ has few words that are not zero.  Only those are stored.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 from stratum.llm.shared import written
 from stratum.session import read_table
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# For each byte what a term has in its place: letters in lower case and parts of longer characters; all else separates.
+LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
+HELD = 500_000
 SCALE = 1_000_000_000
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -32,13 +36,37 @@ PRODUCTS = 1 << 20
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, documents``: occurrences of each term, and the documents it is in."""
-    terms = F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), CAPITALS, SMALL), F.lit(TERM), F.lit(0))
-    rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")), terms.alias("terms"))
-    seen = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("documents")))
-    once = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("documents")))
-    rows = rows.select("lang", "source", F.inline(F.concat(seen, once)))
-    return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    """``lang, source, term, n, documents``: occurrences of each term, and the documents it is in.
+
+    Tasks count the terms of their own documents before any row is shuffled, and hand over
+    what they have whenever it holds ``HELD`` terms.
+    """
+
+    def rows(counted: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, documents) in counted.items():
+            head = [pa.array([x] * len(n), pa.string()) for x in (lang, source)]
+            columns = [pa.array(n.keys(), pa.binary()).cast(pa.string()), pa.array(n.values(), pa.int64()), pa.array(map(documents.get, n), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*head, *columns], names=["lang", "source", "term", "n", "documents"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, held = defaultdict(lambda: (Counter(), Counter())), 0
+        for batch in batches:
+            for lang, source, text in zip(*(batch[c] for c in ("lang", "source", "text")), strict=True):
+                terms = text.as_buffer().to_pybytes().translate(LETTERS).split()
+                n, documents = counted[lang.as_py(), source.as_py()]
+                held -= len(n)
+                n.update(terms)
+                documents.update(set(terms))
+                held += len(n)
+                if held > HELD:
+                    yield from rows(counted)
+                    counted.clear()
+                    held = 0
+        yield from rows(counted)
+
+    texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    found = texts.mapInArrow(run, "lang string, source string, term string, n long, documents long")
+    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
