@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stratum.functions import bins, numbers, text
 from stratum.operators import merge, stats, validate
 from stratum.session import new_run_folder, read_table
+from stratum.sources.csv_drops import DEFECT, parse_lines, read_csv_drops
 from stratum.sources.snapshots import SnapshotTable
 
 # The CSV fields of a registration line, in file order.
@@ -65,9 +66,13 @@ def parse_utc_timestamp(c: Column) -> Column:
 
 
 def parse_rows(raw: DataFrame) -> DataFrame:
-    """Typed registration rows with their rejection reasons (empty when valid)."""
+    """Typed registration rows with their rejection reasons (empty when valid).
+
+    A malformed record (one with a ``defect``, if there is such a column) has that as its only reason.
+    """
     t = {c: text.blank_to_null(F.col(c)) for c in CSV_FIELDS}
-    trimmed = raw.select("row_id", "source_file", "line_no", *[t[c].alias(c) for c in CSV_FIELDS])
+    defect = [DEFECT] if DEFECT in raw.columns else []
+    trimmed = raw.select("row_id", "source_file", "line_no", *[t[c].alias(c) for c in CSV_FIELDS], *defect)
     vid = numbers.parse_integer(F.col("dol_vehicle_id"))
     modified = parse_utc_timestamp(F.col("modified_at"))
     year = F.when(F.col("model_year").rlike(MODEL_YEAR_PATTERN), F.col("model_year").cast("int"))
@@ -80,6 +85,9 @@ def parse_rows(raw: DataFrame) -> DataFrame:
         ("bad_electric_range", F.col("electric_range").isNotNull() & rng.isNull()),
         ("bad_base_msrp", F.col("base_msrp").isNotNull() & msrp.isNull()),
     ]
+    reasons = validate.reasons(rules)
+    if defect:
+        reasons = F.when(F.col(DEFECT).isNotNull(), F.array(DEFECT)).otherwise(reasons)
     typed = trimmed.select(
         "row_id",
         F.col("source_file").alias("_source_file"),
@@ -94,7 +102,7 @@ def parse_rows(raw: DataFrame) -> DataFrame:
         numbers.parse_integer(F.col("legislative_district"), type_="int").alias("legislative_district"),
         "vehicle_location", "electric_utility", "census_tract",
         modified.alias("modified_at"),
-        validate.reasons(rules).alias("reasons"),
+        reasons.alias("reasons"),
     )
     return typed
 
@@ -290,10 +298,8 @@ def upsert_versions(table: SnapshotTable, batch: DataFrame) -> DataFrame:
 
 
 def load_csv_drops(spark: SparkSession, path: str, mart_root: str, work_folder: str) -> DataFrame:
-    """Read the CSV drop files under ``path`` (fixed text schema, malformed lines kept) and
+    """Read the CSV drop files under ``path`` (fixed text schema, malformed records kept) and
     load them like the raw rows: quarantine rejects, upsert the newest version per vehicle."""
-    from stratum.sources.csv_drops import read_csv_drops
-
     return load_mart(spark, read_csv_drops(spark, path, CSV_FIELDS), mart_root, work_folder)
 
 
@@ -330,6 +336,14 @@ def ev_csv_ingest(spark, root):
     return load_mart(spark, raw_of(spark, root), f"{folder}/mart", f"{folder}/work")
 
 
+def ev_csv_drop_refresh(spark, root):
+    """Load CSV files kept line by line into a fresh snapshot mart and return it."""
+    folder = new_run_folder(spark, "ev-drops")
+    lines = read_table(spark, root, "ev_csv_lines")
+    lines = lines.select(F.col("line_id").alias("row_id"), "source_file", F.col("source_file").alias("file_no"), "line_no", F.col("text").alias("line"))
+    return load_mart(spark, parse_lines(lines, CSV_FIELDS), f"{folder}/mart", f"{folder}/work")
+
+
 def ev_validation_rejects(spark, root):
     return validation_rejects(raw_of(spark, root))
 

@@ -6,6 +6,7 @@ All page and CSV contents are made up for the tests or copied from the test tabl
 import csv
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,27 +40,78 @@ def test_csv_drops_round_trip_to_the_same_mart(spark, small_dir, tmp_path):
         g = got[(r["source_file"], r["line_no"])]
         assert all((g[c] or "") == (r[c] or "") for c in ev.CSV_FIELDS)
     assert sorted(tuple(x) for x in ev.mart(read).collect()) == sorted(tuple(x) for x in ev.mart(raw).collect())
-    assert read.where("_corrupt_record is not null or dol_vehicle_id = 'broken'").count() >= len(by_file)
-
-
-def test_csv_lines_are_numbered_across_tasks_and_broken_records_hold_no_fields(spark, tmp_path):
-    # Made-up drops; records 7 and 8 of the second file have a line break inside quotes.
-    (tmp_path / "a.csv").write_text("k,v\n" + "".join(f"a{i},{i}\n" for i in range(2, 400)))
-    lines = [f'b{i},"x\ny{i}"' if i in (7, 8) else f"b{i},{i}" for i in range(2, 50)]
-    (tmp_path / "b.csv").write_text("k,v\n" + "\n".join(lines))
+    assert read.where("defect = 'open_quote'").count() == len(by_file)
+
+
+def plain_records(text, n_fields):
+    """Records of a CSV text read character by character: first line, fields or defect."""
+    records, fields, field, quoted, line, first = [], [], "", False, 1, 1
+    i = 0
+    while i < len(text):
+        c = text[i]
+        if quoted and text[i : i + 2] == '""':
+            field, i = field + '"', i + 1
+        elif c == '"':
+            quoted = not quoted
+        elif c == "," and not quoted:
+            fields, field = [*fields, field], ""
+        elif c == "\n" and not quoted:
+            if fields or field:
+                records.append((first, *((*fields, field) if len(fields) + 1 == n_fields else ("wrong_field_count",))))
+            fields, field, first = [], "", line + 1
+        else:
+            field += c
+        line += c == "\n"
+        i += 1
+    return [r for r in [*records, (first, "open_quote") if quoted else None] if r and r[0] > 1]
+
+
+def made_up_drop(rng, records):
+    """A made-up drop with commas, quotes, line breaks and empty lines in and between records."""
+    lines = ["k,v,w"]
+    for i in range(records):
+        fields = ["".join(rng.choice('ab ,"\n\\é') for _ in range(rng.randrange(6))) for _ in range(rng.choice([3] * 9 + [2, 4]))]
+        fields = [f'k{i}', *fields[1:]]
+        lines.append(",".join('"' + f.replace('"', '""') + '"' if set(f) & set(',"\n') or rng.random() < 0.2 else f for f in fields))
+        lines += [""] * (rng.random() < 0.1)
+    return "\n".join(lines) + "\n"
+
+
+@pytest.mark.parametrize("count_lines, match_lines", [(1 << 16, 64), (7, 3)])
+def test_records_over_several_lines_load_whole(spark, tmp_path, monkeypatch, count_lines, match_lines):
+    monkeypatch.setattr(csv_drops, "COUNT_LINES", count_lines)
+    monkeypatch.setattr(csv_drops, "MATCH_LINES", match_lines)
+    rng = random.Random(4)
+    texts = {"a.csv": made_up_drop(rng, 300), "b.csv": made_up_drop(rng, 90) + 'x,"cut\noff\n\n1,2,3\n', "c.csv": "k,v,w\n", "d.csv": 'k,v,w\n"'}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
     setting = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "256")
     try:
-        rows = csv_drops.read_csv_drops(spark, str(tmp_path), ["k", "v"]).collect()
+        rows = csv_drops.read_csv_drops(spark, str(tmp_path), ["k", "v", "w"]).collect()
     finally:
         spark.conf.set(setting, before)
-    assert len({r["row_id"] for r in rows}) == len(rows) == 398 + 50
-    whole = [r for r in rows if r["_corrupt_record"] is None]
-    assert len(whole) == 398 + 46
-    assert all(r["k"] == f"a{r['line_no']}" for r in whole if r["source_file"] == "a.csv")
-    broken = {r["line_no"]: r for r in rows if r["_corrupt_record"] is not None}
-    assert sorted(broken) == [7, 8, 9, 10] and all(r["k"] is None and r["v"] is None for r in broken.values())
+    assert len({r["row_id"] for r in rows}) == len(rows)
+    for name, text in texts.items():
+        found = sorted((r["line_no"], r["defect"]) if r["defect"] else (r["line_no"], *((r[f] or "") for f in "kvw")) for r in rows if r["source_file"] == name)
+        assert found == plain_records(text, 3)
+
+
+def test_drops_kept_line_by_line_load_like_their_records(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/ev_csv_lines.parquet").orderBy("source_file", "line_no").collect()
+    texts = {}
+    for r in lines:
+        texts[r["source_file"]] = texts.get(r["source_file"], "") + r["text"] + "\n"
+    rows, defects = [], 0
+    for name, text in texts.items():
+        for line_no, *fields in plain_records(text, len(ev.CSV_FIELDS)):
+            defects += len(fields) == 1
+            if len(fields) > 1:
+                rows.append((len(rows), name, line_no, *fields))
+    expected = ev.mart(spark.createDataFrame(rows, ev.RAW_SCHEMA))
+    found = ev.ev_csv_drop_refresh(spark, small_dir)
+    assert defects and sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_fetch_with_retry_backs_off_then_succeeds():
