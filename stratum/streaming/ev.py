@@ -1,7 +1,7 @@
 """Keeping the EV mart current from a stream of registration rows.
 
 Each micro-batch is parsed and validated like a batch load; rejected rows are written to a
-per-batch quarantine folder (overwritten if the batch is replayed), and accepted rows are
+quarantine folder of this stream and batch (once, if the batch is replayed), and accepted rows are
 reduced to the newest version per vehicle and merged so that a stored row is replaced only
 by a strictly newer (modified_at, source_file, line_no).  The merge is idempotent, so a
 batch replayed after a restart changes nothing, and a second stream can feed the same mart.
@@ -9,6 +9,7 @@ batch replayed after a restart changes nothing, and a second stream can feed the
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,19 @@ from stratum.session import new_run_folder, stream_path
 from stratum.sources.snapshots import SnapshotTable
 
 
-def upsert_batch(spark: SparkSession, mart_root: str, quarantine_root: str):
-    """The ``foreachBatch`` function that merges one micro-batch into the mart."""
+def upsert_batch(spark: SparkSession, mart_root: str, quarantine_root: str, checkpoint: str):
+    """The ``foreachBatch`` function that merges one micro-batch into the mart.
+
+    Every stream counts its batches from 0, so its rejects lie under the id in its checkpoint.
+    """
     table = SnapshotTable(spark, mart_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.ensure(ev.MART_SCHEMA)
         parsed = ev.parse_rows(batch)
         # A replayed batch has the same rows; its quarantine is written once, never replaced.
-        done = f"{quarantine_root}/batch={batch_id}"
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+        done = f"{quarantine_root}/stream={stream}/batch={batch_id}"
         if not table.path_exists(f"{done}/_SUCCESS"):
             parsed.where(F.size("reasons") > 0).select(
                 "row_id", F.col("_source_file").alias("source_file"), F.col("_line_no").alias("line_no"), "reasons"
@@ -66,7 +71,7 @@ def start_upsert_stream(
             *ev.CSV_FIELDS,
         )
     writer = (
-        stream.writeStream.foreachBatch(upsert_batch(spark, mart_root, quarantine_root))
+        stream.writeStream.foreachBatch(upsert_batch(spark, mart_root, quarantine_root, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -63,8 +63,10 @@ def test_a_second_stream_into_the_same_mart_loses_no_rows(spark, small_dir, scra
     raw.where("row_id % 2 = 0").coalesce(1).write.parquet(f"{scratch}/one")
     raw.where("row_id % 2 = 1").coalesce(1).write.parquet(f"{scratch}/two")
     for name in ("one", "two"):
-        result = ev_stream.run_upsert_stream(spark, f"{scratch}/{name}", f"{scratch}/mart", f"{scratch}/q-{name}", f"{scratch}/ck-{name}")
+        result = ev_stream.run_upsert_stream(spark, f"{scratch}/{name}", f"{scratch}/mart", f"{scratch}/q", f"{scratch}/ck-{name}")
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in ev.mart(raw).collect())
+    rejects = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/q")
+    assert sorted(r["row_id"] for r in rejects.collect()) == sorted(r["row_id"] for r in ev.validation_rejects(raw).collect())
 
 
 def test_incremental_load_equals_full_load_for_any_watermark(spark, small_dir):
