@@ -108,3 +108,36 @@ FROM served WHERE utility IS NOT NULL GROUP BY utility"""
 MAKE_MODEL_RANGES_SQL = f"""WITH {PARSED}
 SELECT make, model, count(*) AS n, avg(electric_range) AS mean_range, median(electric_range) AS median_range
 FROM mart WHERE electric_range > 0 AND make IS NOT NULL AND model IS NOT NULL GROUP BY ALL"""
+
+REGISTRATION_HISTORY_SQL = f"""WITH {PARSED},
+versions AS (
+  SELECT vid, modified, {{'a': county, 'b': city, 'c': postal_code}} AS place FROM checked WHERE len(reasons) = 0
+  QUALIFY row_number() OVER (PARTITION BY vid, modified ORDER BY source_file DESC, line_no DESC) = 1
+),
+moves AS (
+  SELECT * FROM versions WINDOW w AS (PARTITION BY vid ORDER BY modified)
+  QUALIFY row_number() OVER w = 1 OR place IS DISTINCT FROM lag(place) OVER w
+)
+SELECT vid AS dol_vehicle_id, CAST(row_number() OVER w AS INTEGER) AS period_no, place.a AS county, place.b AS city,
+  place.c AS postal_code, modified AS valid_from, lead(modified) OVER w AS valid_to, lead(modified) OVER w IS NULL AS is_current
+FROM moves WINDOW w AS (PARTITION BY vid ORDER BY modified)"""
+
+# Loads every file by itself: the kept row of each vehicle after a file, and after the one before.
+LOAD_REPORT_SQL = f"""WITH {PARSED},
+files AS (SELECT DISTINCT source_file AS f FROM ev_rows),
+kept AS (
+  SELECT f, vid, source_file AS supplier FROM files JOIN checked ON source_file <= f AND len(reasons) = 0
+  QUALIFY row_number() OVER (PARTITION BY f, vid ORDER BY modified DESC, source_file DESC, line_no DESC) = 1
+),
+present AS (
+  SELECT c.source_file AS f, c.vid, k.supplier, EXISTS (
+    FROM checked e WHERE e.vid = c.vid AND len(e.reasons) = 0 AND e.source_file < c.source_file) AS known
+  FROM (SELECT DISTINCT source_file, vid FROM checked WHERE len(reasons) = 0) c JOIN kept k ON k.f = c.source_file AND k.vid = c.vid
+),
+vehicles AS (
+  SELECT f, count(*) FILTER (WHERE NOT known) AS inserted, count(*) FILTER (WHERE known AND supplier = f) AS updated,
+    count(*) FILTER (WHERE known AND supplier <> f) AS stale FROM present GROUP BY f
+)
+SELECT source_file, count(*) AS "rows", count(*) FILTER (WHERE len(reasons) > 0) AS rejected,
+  coalesce(any_value(inserted), 0) AS inserted, coalesce(any_value(updated), 0) AS updated, coalesce(any_value(stale), 0) AS stale
+FROM checked LEFT JOIN vehicles ON f = source_file GROUP BY source_file"""

@@ -66,6 +66,23 @@ def mart(obs: DataFrame) -> DataFrame:
     return dedupe.last_per_key(accepted(obs), list(KEY), order).select(*MART_COLUMNS)
 
 
+def revisions(obs: DataFrame) -> DataFrame:
+    """How later releases changed values already published, for every key with two releases or more.
+
+    Each release counts once, by its last record, and only if that has a value.
+    """
+    releases = dedupe.last_per_key(accepted(obs), [*KEY, "last_updated"], F.col("obs_id")).where(F.col("value").isNotNull())
+    before = F.lag("value").over(Window.partitionBy(*KEY).orderBy("last_updated"))
+    found = releases.select(*KEY, "value", "last_updated", before.alias("_before")).groupBy(*KEY).agg(
+        F.count("*").alias("releases"),
+        F.min_by("value", "last_updated").alias("first_value"),
+        F.max_by("value", "last_updated").alias("latest_value"),
+        F.count_if(F.col("value") != F.col("_before")).alias("changes"),
+    )
+    pct = F.try_divide(F.lit(100.0) * (F.col("latest_value") - F.col("first_value")), F.col("first_value"))
+    return found.where("releases >= 2").withColumn("revision_pct", pct)
+
+
 def validation_rejects(obs: DataFrame) -> DataFrame:
     return obs.where(_year(obs).isNull()).select("obs_id", "date", F.lit(BAD_YEAR).alias("reason"))
 
@@ -316,6 +333,10 @@ def indicator_ingest(spark, root):
     return load_mart(spark, obs_of(spark, root), f"{folder}/mart", f"{folder}/work")
 
 
+def indicator_revisions(spark, root):
+    return revisions(obs_of(spark, root))
+
+
 def indicator_validation_rejects(spark, root):
     return validation_rejects(obs_of(spark, root))
 

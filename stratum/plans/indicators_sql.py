@@ -85,3 +85,16 @@ FROM mart JOIN members USING (country_id) GROUP BY ALL HAVING count(value) >= 1"
 INCOME_GROUP_MEANS_SQL = f"""WITH {MART}
 SELECT income_level, indicator_id, year, count(value) AS countries, avg(value) AS mean_value
 FROM mart JOIN members USING (country_id) GROUP BY ALL HAVING count(value) >= 1"""
+
+REVISIONS_SQL = f"""WITH r AS (
+  SELECT country_id, indicator_id, {_YEAR} AS year, last_updated, value FROM indicator_obs WHERE {_YEAR} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country_id, indicator_id, {_YEAR}, last_updated ORDER BY obs_id DESC) = 1
+),
+s AS (
+  SELECT *, lag(value) OVER (PARTITION BY country_id, indicator_id, year ORDER BY last_updated) AS before
+  FROM r WHERE value IS NOT NULL
+)
+SELECT country_id, indicator_id, year, count(*) AS releases, arg_min(value, last_updated) AS first_value,
+  arg_max(value, last_updated) AS latest_value, count(*) FILTER (WHERE value <> before) AS changes,
+  100.0 * (arg_max(value, last_updated) - arg_min(value, last_updated)) / nullif(arg_min(value, last_updated), 0) AS revision_pct
+FROM s GROUP BY 1, 2, 3 HAVING count(*) >= 2"""

@@ -186,3 +186,15 @@ FROM well_mart"""
 
 DRILL_DECADE_COUNTS_SQL = """SELECT CAST(floor(drill_year / 10) * 10 AS INTEGER) AS decade, count(*) AS wells
 FROM well_mart WHERE drill_year IS NOT NULL GROUP BY 1"""
+
+NEIGHBOUR_YIELD_SQL = """WITH w AS (
+  SELECT well_id, CAST(coord_x * 10000 AS HUGEINT) AS x, CAST(coord_y * 10000 AS HUGEINT) AS y, yield_m3_day AS q FROM well_mart
+  WHERE has_location_data AND coord_x IS NOT NULL AND coord_y IS NOT NULL
+),
+near AS (
+  SELECT a.well_id, b.q, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS d
+  FROM w a JOIN w b ON a.well_id <> b.well_id
+)
+SELECT w.well_id, count(d) AS neighbours, sqrt(CAST(min(d) AS DOUBLE)) / 10000 AS nearest_m,
+  CAST(coalesce(sum(near.q), 0) AS DECIMAL(20,2)) AS neighbour_yield_m3_day
+FROM w LEFT JOIN near ON near.well_id = w.well_id AND d <= 400000000000000 GROUP BY w.well_id"""
