@@ -7,7 +7,7 @@ kind matters because a number 0 and a string "0" resolve differently.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def first_truthy(values: Sequence[Column]) -> Column:
     return result
 
 
+def first_usable(values: Sequence[Column], read: Callable[[Column], Column]) -> Column:
+    """The first of ``values`` that ``read`` makes something of; zero counts, junk is passed over."""
+    return F.coalesce(*[read(v["text"]) for v in values])
+
+
 def geometry_text(geometry: Column, key: str) -> Column:
     """Text of the geometry entry ``key`` (NULL without geometry)."""
     return F.get(F.filter(geometry, lambda e: e["key"] == F.lit(key)), 0)["text"]

@@ -102,11 +102,15 @@ def _with_entries(df: DataFrame, keys) -> tuple[DataFrame, dict[str, Column]]:
     return extracted, {k: F.col(n) for k, n in names.items()}
 
 
-def clean_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``well_id``: the first truthy id alias, cleaned (NULL when missing)."""
+def clean_id(docs: DataFrame, keep_gaps: bool = False) -> DataFrame:
+    """``docs`` with ``well_id``: the first truthy id alias, cleaned (NULL when missing).
+
+    With ``keep_gaps`` it is the first alias that is an id once cleaned.
+    """
     extracted, e = _with_entries(docs, ID_ALIASES)
-    raw = fields.first_truthy([e[k] for k in ID_ALIASES])
-    return extracted.select(*docs.columns, text.clean_text(_text_of(raw)).alias("well_id"))
+    values = [e[k] for k in ID_ALIASES]
+    found = fields.first_usable(values, text.clean_text) if keep_gaps else text.clean_text(_text_of(fields.first_truthy(values)))
+    return extracted.select(*docs.columns, found.alias("well_id"))
 
 
 def id_dedupe(docs: DataFrame) -> DataFrame:
@@ -121,26 +125,32 @@ def first_ids(docs: DataFrame) -> DataFrame:
     return ids.groupBy("well_id").agg(F.min("ingest_seq").alias("ingest_seq"))
 
 
-def resolve_documents(docs: DataFrame) -> DataFrame:
+def resolve_documents(docs: DataFrame, keep_gaps: bool = False) -> DataFrame:
     """Resolve, clean, check, flag, default, score and validate documents, row by row.
 
     Input columns: ``well_id``, ``ingest_seq``, ``attrs``, ``geometry``.  The output keeps
     every intermediate flag so that the counters and the quarantine derive from it.
+
+    ``keep_gaps`` keeps missing measures NULL instead of 0 and leaves defaults out of the
+    score.  A field then takes its first alias with a usable value, so junk hides no later one.
     """
     extracted, e = _with_entries(docs, ALL_FIELD_ALIASES)
 
-    def resolved(aliases) -> Column:
-        return fields.first_truthy([e[k] for k in aliases])
+    def resolved(aliases, read) -> Column:
+        values = [e[k] for k in aliases]
+        return fields.first_usable(values, read) if keep_gaps else read(_text_of(fields.first_truthy(values)))
 
     def resolved_text(aliases) -> Column:
-        return text.clean_text(_text_of(resolved(aliases)))
+        return resolved(aliases, text.clean_text)
 
     def resolved_number(aliases, allow_infinity: bool = False) -> Column:
-        return numbers.parse_number(_text_of(resolved(aliases)), allow_infinity)
+        return resolved(aliases, lambda c: numbers.parse_number(c, allow_infinity))
 
     def coordinate(aliases, geometry_key: str) -> Column:
         """First truthy coordinate alias, else the geometry's value (NULL without geometry)."""
         chosen = fields.geometry_text(F.col("geometry"), geometry_key)
+        if keep_gaps:
+            return F.coalesce(resolved_number(aliases), numbers.parse_number(chosen))
         for k in reversed(aliases):
             chosen = F.when(fields.is_truthy(e[k]), _text_of(e[k])).otherwise(chosen)
         return numbers.parse_number(chosen)
@@ -192,11 +202,10 @@ def resolve_documents(docs: DataFrame) -> DataFrame:
         text.cut(F.col("_townland"), NAME_LENGTH).alias("townland"),
         text.default(text.cut(F.col("_abstraction"), PURPOSE_LENGTH), bins.UNKNOWN).alias("abstraction_purpose"),
         text.default(F.col("_accuracy"), bins.UNKNOWN).alias("location_accuracy"),
-        F.coalesce(F.col("_hole"), F.lit(0.0)).alias("_hole_filled"),
-        F.coalesce(F.col("_bedrock"), F.lit(0.0)).alias("_bedrock_filled"),
-        F.coalesce(F.col("_yield"), F.lit(0.0)).alias("_yield_filled"),
+        *[(F.col(c) if keep_gaps else F.coalesce(F.col(c), F.lit(0.0))).alias(f"{c}_filled") for c in ("_hole", "_bedrock", "_yield")],
     )
-    score = sum(F.when(F.col(c).isNotNull(), F.lit(w)).otherwise(F.lit(0)) for c, w in COMPLETENESS_WEIGHTS)
+    undefaulted = {"source_type": "_source_type", "county": "_county"} if keep_gaps else {}
+    score = sum(F.when(F.col(undefaulted.get(c, c)).isNotNull(), F.lit(w)).otherwise(F.lit(0)) for c, w in COMPLETENESS_WEIGHTS)
     rules = [
         ("source_type_too_long", F.length(F.col("_source_type")) > SOURCE_TYPE_MAX),
         ("county_too_long", F.length(F.col("_county")) > COUNTY_MAX),
@@ -226,7 +235,7 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLUMNS) -> DataFrame:
+def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLUMNS, keep_gaps: bool = False) -> DataFrame:
     """Every resolved field of the first document per cleaned id.
 
     Documents are resolved before the first-per-id aggregation, so that filters on derived
@@ -240,7 +249,7 @@ def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLU
     picked struct), so a query that needs a few fields evaluates only their rules.
     """
     cols = ["ingest_seq", "well_id", *[c for c in columns if c not in ("ingest_seq", "well_id")]]
-    ids = clean_id(docs.select("ingest_seq", "attrs", "geometry"))
+    ids = clean_id(docs.select("ingest_seq", "attrs", "geometry"), keep_gaps)
     if observation is not None:
         ids = ids.observe(
             observation,
@@ -248,7 +257,7 @@ def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLU
             F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
             F.count("well_id").alias("keyed"),
         )
-    resolved = resolve_documents(ids).select(*cols)
+    resolved = resolve_documents(ids, keep_gaps).select(*cols)
     return dedupe.first_per_key(resolved, ["well_id"], F.col("ingest_seq")).select(*cols)
 
 
@@ -378,6 +387,17 @@ def batch_from(prepared: DataFrame, processed_at: Column) -> DataFrame:
     return last.select(*cols, processed_at.cast("timestamp").alias("processed_at"))
 
 
+GAP_AWARE_COLUMNS = (
+    "well_id", "source_type", "county", "townland", "hole_depth_m", "depth_to_bedrock_m", "drill_year",
+    "yield_m3_day", "coord_x", "coord_y", "data_completeness_score",
+)
+
+
+def gap_aware_records(docs: DataFrame) -> DataFrame:
+    """The rows a refresh would load, with gaps kept as gaps: NULL measures, and scores of what is really there."""
+    return batch_from(prepared_first_rows(docs, keep_gaps=True), F.lit(None)).select(*GAP_AWARE_COLUMNS)
+
+
 def truncated_id_collisions(docs: DataFrame) -> DataFrame:
     first = first_ids(docs).select(stored_id(F.col("well_id")).alias("stored_id"), "ingest_seq")
     grouped = first.groupBy("stored_id").agg(
@@ -518,6 +538,10 @@ def wells_raw_top_counties(spark: SparkSession, root: str) -> DataFrame:
     return raw_top_counties(docs_of(spark, root))
 
 
+def wells_gap_aware_records(spark: SparkSession, root: str) -> DataFrame:
+    return gap_aware_records(docs_of(spark, root))
+
+
 def wells_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh a copy of the given mart from the given staged documents, in a new run folder."""
     folder = new_run_folder(spark, "wells-mart")
