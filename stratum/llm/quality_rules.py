@@ -21,7 +21,9 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 LINE_DOCUMENTS = 10
 MIN_LEFT_PERCENT = 20
-MARK_BITS = 4
+MARK_BITS = 6
+BAND_BITS = 4
+COPY_PERCENT = 75
 
 
 def _trimmed(text: Column) -> Column:
@@ -33,6 +35,11 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(_trimmed(line)))
 
 
+def _range(h: Column, bits: int) -> Column:
+    """The number of the range that a hash lies in, one of ``2 ** bits``."""
+    return F.shiftright(h, 64 - bits)
+
+
 def _with_repeats(df: DataFrame) -> DataFrame:
     """Add ``marks`` and ``n_repeat_words`` from the column ``words``.
 
@@ -56,8 +63,7 @@ def _with_repeats(df: DataFrame) -> DataFrame:
     )
     covered = F.aggregate(new_words, F.lit(0).cast("long"), lambda total, x: total + x)
     df = df.withColumn("sorted", F.sort_array("windows"))
-    part = lambda h: F.shiftright(h, 64 - MARK_BITS)
-    marks = F.filter("sorted", lambda h, i: (i == 0) | (part(h) != part(F.get("sorted", i - 1))))
+    marks = F.filter("sorted", lambda h, i: (i == 0) | (_range(h, MARK_BITS) != _range(F.get("sorted", i - 1), MARK_BITS)))
     return df.withColumns({"n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")), "marks": F.coalesce(marks, F.array(F.xxhash64("words")))})
 
 
@@ -65,7 +71,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``host`` (its source), the signals, ``marks`` and ``lines``.
 
     ``n_repeat_words`` counts the words inside windows of five words found twice or more.
-    ``marks`` are the least window hashes in each of 16 ranges, most of which near copies share.
+    ``marks`` are the least window hashes in each of 64 ranges, most of which near copies share.
     ``lines`` has hash and length of each line with a word.  A null or empty text has
     no words, symbols or lines; other columns of ``docs`` are ignored.
     """
@@ -94,19 +100,23 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
 
 def copy_groups(texts: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (the least of its group) of texts that are copies of others but for some passages.
+    """``node`` and ``root`` (the least of its group) of texts that are copies of others but for some words.
 
-    ``texts`` has one row per text, with ``text_hash`` and ``marks``.  Texts with two marks in a
-    row in common are compared with the first such text, and linked if they share at least half
-    of their marks.  Lines that unrelated texts have in common are too few marks for that.
+    ``texts`` has one row per text, with ``text_hash`` and ``marks``.  Texts whose marks agree in
+    one of 16 bands of ranges are compared with the first such text.  They are linked if
+    ``COPY_PERCENT`` of their marks agree, which allows for the error of an estimate of 80 %, the
+    share of windows from which deduplication removes a copy.  Pages that consist mostly of
+    the same lines, but have text of their own, stay apart.
     """
-    pairs = F.transform("marks", lambda h, i: F.xxhash64(h, F.get("marks", i + 1)))
-    listed = texts.select(F.col("text_hash").alias("b"), F.explode(pairs).alias("pair"))
-    first = listed.groupBy("pair").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a != last").select("pair", "a")
-    links = join_written(listed, written(first, "first-texts"), ["pair"], "inner").where("a != b").select("a", "b").distinct()
+    band = lambda h: _range(h, BAND_BITS)
+    bands = F.transform(F.array_distinct(F.transform("marks", band)), lambda b: F.xxhash64(F.filter("marks", lambda h: band(h) == b)))
+    listed = texts.select(F.col("text_hash").alias("b"), F.explode(bands).alias("band"))
+    first = listed.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a != last").select("band", "a")
+    links = join_written(listed, written(first, "first-texts"), ["band"], "inner").where("a != b").select("a", "b").distinct()
     links = links.join(texts.select(F.col("text_hash").alias("b"), F.col("marks").alias("y")), "b")
     links = links.join(texts.select(F.col("text_hash").alias("a"), F.col("marks").alias("x")), "a")
-    alike = 2 * F.size(F.array_intersect("x", "y")) >= F.greatest(F.size("x"), F.size("y"))
+    ranges = F.size(F.array_distinct(F.transform(F.concat("x", "y"), lambda h: _range(h, MARK_BITS))))
+    alike = 100 * F.size(F.array_intersect("x", "y")) >= COPY_PERCENT * ranges
     return connected_components(links.where(alike).select("a", "b"))
 
 

@@ -79,6 +79,35 @@ def test_near_copies_count_once(spark):
     assert all(r.kept for r in verdicts.collect())
 
 
+def plain_verdicts(texts, limit=10):
+    """Frequent lines and kept documents by comparing all texts of one host in full."""
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    root = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if root[i] != root[j] and len(a & b) >= 0.8 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    groups = defaultdict(set)
+    for i, t in enumerate(texts):
+        for line in t.split("\n"):
+            groups[line].add(root[i])
+    frequent = {line for line, g in groups.items() if len(g) >= limit}
+    left = [sum(len(x) for x in t.split("\n") if x not in frequent) / sum(map(len, t.split("\n"))) for t in texts]
+    return len(frequent), {i for i, share in enumerate(left) if share >= 0.2}
+
+
+@pytest.mark.parametrize("own", [8, 15, 30, 60])
+def test_pages_that_are_mostly_shared_lines_equal_a_plain_count(spark, own):
+    menu = "\n".join(" ".join(f"menu{k}entry{i}" for i in range(10)) for k in range(6))
+    texts = [f"{menu}\n{prose(i, own)}" for i in range(60)]
+    texts += [f"{menu}\n{prose(500, 60)} copy{i}" for i in range(40)]
+    verdicts, frequent = judge(frame(spark, [(i, t, "s") for i, t in enumerate(texts)]))
+    expected, kept = plain_verdicts(texts)
+    assert expected == frequent.count() == 6
+    assert {r.doc_id for r in verdicts.collect() if r.kept} == kept
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)], [(1, "a b", "s"), (1, "a b", "s")]])
 def test_odd_tables(spark, rows):
     found = judge(frame(spark, rows))[0].collect()
