@@ -25,13 +25,18 @@ def deal_blocks(rows: DataFrame, members: Column, size: int) -> DataFrame:
 
 
 def stream_groups(rows: DataFrame, group: list[str], order: str, handle: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]) -> DataFrame:
-    """Links ``a, b`` that ``handle`` finds in whole groups; it gets rows and where groups begin and end."""
+    """Links ``a, b`` that ``handle`` finds in whole groups; it gets rows and where groups begin and end.
+
+    Binary columns get 64-bit offsets, so a group of any size is one batch.
+    """
     rows = rows.repartition(*group).sortWithinPartitions(*group, order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
-            table = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+            wide = pa.schema([pa.field(f.name, pa.large_binary()) if pa.types.is_binary(f.type) else f for f in batch.schema])
+            batch = batch.cast(wide)
+            table = batch if rest is None else joined([rest, batch])
             starts = _starts(table, group)
             yield handle(table.slice(0, starts[-1]), starts)
             rest = table.slice(starts[-1])
@@ -41,6 +46,12 @@ def stream_groups(rows: DataFrame, group: list[str], order: str, handle: Callabl
     return rows.mapInArrow(run, "a long, b long")
 
 
+def joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows of ``batches`` in one; an error if their columns can't hold them."""
+    (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return whole
+
+
 def _starts(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
     changed = np.zeros(len(batch), dtype=bool)
     changed[:1] = True

@@ -30,6 +30,7 @@ SKETCH = 64
 LISTED = 32
 MISSED = 1e-8
 BLOCK = 1000
+BLOCK_SHINGLES = 1 << 24
 NOTHING = np.iinfo(np.int32).max
 FEATURES = "doc_id long, row long, text_hash long, n_shingles long, set_sum long, set_mix long, listed array<long>, kept array<int>"
 
@@ -210,8 +211,13 @@ def alike_across(lists: DataFrame, nodes: DataFrame, roots: DataFrame, similarit
 
 
 def confirm_groups(groups: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links among the members of each group, by comparing full shingle sets inside tasks."""
-    members = groups.groupBy("a").agg(F.count("*").alias("members"))
+    """Links among the members of each group, by comparing full shingle sets inside tasks.
+
+    A block has up to about ``BLOCK`` members, and fewer if these have more than ``BLOCK_SHINGLES``.
+    """
+    long = F.ceil(F.sum("n_shingles") * F.lit(BLOCK) / F.lit(BLOCK_SHINGLES))
+    sized = groups.join(nodes.select(F.col("node").alias("b"), "n_shingles"), "b")
+    members = sized.groupBy("a").agg(F.greatest(F.count("*"), long).alias("members"))
     rows = groups.join(members, "a").select(F.col("a").alias("group"), F.col("b").alias("node"), "members")
     rows = deal_blocks(rows, F.col("members"), BLOCK).join(full_sets(groups, docs, nodes, size), "node")
     return written(stream_groups(rows, ["group", "low", "high"], "node", link_sets(percent)), "confirmed-links")

@@ -6,6 +6,7 @@ import pytest
 
 from stratum.llm import near_duplicates as nd
 from stratum.llm.components import connected_components
+from stratum.llm.groups import stars, stream_groups
 
 DOCS = "doc_id long, text string, node string, kept string, row int"
 
@@ -51,15 +52,29 @@ def made_up(seed):
     return texts
 
 
-@pytest.mark.parametrize("size, percent, block", [(3, 85, 1000), (5, 80, 7)])
-def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, block):
+@pytest.mark.parametrize("size, percent, block, shingles", [(3, 85, 1000, 1 << 24), (5, 80, 7, 1 << 24), (3, 85, 1000, 300)])
+def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, block, shingles):
     monkeypatch.setattr(nd, "BLOCK", block)
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", shingles)
     texts = made_up(size)
     docs = spark.createDataFrame([(i, t, "x", "y", 1) for i, t in enumerate(texts)], DOCS)
     found = nd.near_duplicates(docs, size, percent).collect()
     assert {r.doc_id: tuple(r)[1:4] for r in found} == brute_force(texts, size, percent)
 
 
+def test_groups_that_fill_many_small_batches_stay_whole(spark):
+    """Eleven large groups, read a few rows at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        rows = spark.range(990).selectExpr("id % 11 as group", "id as node", "cast(repeat('x', 8 * int(id % 5)) as binary) as shingles")
+        found = stream_groups(rows, ["group"], "node", lambda batch, cuts: stars(batch["node"].to_numpy(), np.repeat(cuts[:-1], np.diff(cuts))))
+        assert sorted(map(tuple, found.collect())) == sorted((i % 11, i) for i in range(990))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_components(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(rng.randrange(80), rng.randrange(80)) for _ in range(50)] + [(7, 7)]
