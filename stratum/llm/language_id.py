@@ -23,7 +23,6 @@ from stratum.session import read_table
 UNKNOWN = "und"
 SAMPLE_TEXTS = 500
 ROUNDS = 3
-LONGEST_PIECE = 12
 LONGEST_WORD = 48
 LEAST_SHARE = 1e-7
 SCALE = 8.0
@@ -31,8 +30,8 @@ KNOWN_WORDS = 1_000_000
 NOT_LETTERS = bytes(b for b in range(0x80) if not (0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A))
 
 
-def read_pieces(path: str) -> np.ndarray:
-    """Sorted hashes of the lower-case pieces of a sentencepiece vocabulary and of all single bytes.
+def read_pieces(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the lower-case pieces of a sentencepiece vocabulary and of all single bytes; and their lengths.
 
     A space marks a piece that begins a word.
     """
@@ -41,10 +40,12 @@ def read_pieces(path: str) -> np.ndarray:
     model = SentencePieceProcessor(model_file=path)
     plain = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)))
     pieces = {model.id_to_piece(i).replace("▁", " ").lower().encode() for i in plain}
-    pieces = {p for p in pieces if 0 < len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)}
-    ends = np.cumsum([len(p) for p in pieces])
+    pieces = [p for p in pieces | {bytes([b]) for b in range(256)} if p]
+    size = np.array([len(p) for p in pieces])
+    ends = np.cumsum(size)
     data = np.frombuffer(b"".join(pieces), np.uint8)
-    return np.unique(substring_hashes(data)(np.concatenate([[0], ends[:-1]]), ends))
+    hashes, first = np.unique(substring_hashes(data)(ends - size, ends), return_index=True)
+    return hashes, size[first]
 
 
 class Lattice:
@@ -54,16 +55,17 @@ class Lattice:
     with such a piece ending there; a word occurs once at most in a step.
     """
 
-    def __init__(self, words: list[bytes], pieces: np.ndarray):
+    def __init__(self, words: list[bytes], pieces: np.ndarray, lengths: np.ndarray):
         self.sizes = np.fromiter(map(len, words), np.int64, len(words))
         start = np.cumsum(self.sizes) - self.sizes
         self.zero = start + np.arange(len(words))  # a word of n bytes has n + 1 places
         hashed = substring_hashes(np.frombuffer(b"".join(words), np.uint8))
         self.steps: list[tuple[int, np.ndarray, np.ndarray]] = []
+        possible = np.unique(lengths)
         for n in range(1, int(self.sizes.max(initial=0)) + 1):
             word = np.flatnonzero(self.sizes >= n)
             end = start[word] + n
-            for length in range(1, min(n, LONGEST_PIECE) + 1):
+            for length in possible[possible <= n].tolist():
                 h = hashed(end - length, end)
                 piece = np.minimum(np.searchsorted(pieces, h), len(pieces) - 1)
                 hit = pieces[piece] == h
@@ -93,6 +95,7 @@ class LanguageModel:
 
     languages: list[str]
     pieces: np.ndarray
+    lengths: np.ndarray
     shares: np.ndarray
     keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     logs: np.ndarray | None = None
@@ -113,7 +116,7 @@ class LanguageModel:
         return self.logs[np.searchsorted(self.keys, different)][number]
 
     def _score(self, words: list[bytes]) -> np.ndarray:
-        lattice = Lattice(words, self.pieces)
+        lattice = Lattice(words, self.pieces, self.lengths)
         totals = lattice.forward(self.shares)[lattice.zero + lattice.sizes]
         return np.log(totals) - lattice.sizes[:, None] * np.log(SCALE)
 
@@ -142,7 +145,7 @@ def learn_languages(texts: DataFrame, vocabulary: str, sample_texts: int = SAMPL
     texts = texts.where("text is not null and lang is not null").select("lang", F.lower("text").alias("text"))
     counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(counts)
-    pieces = read_pieces(vocabulary)
+    pieces, lengths = read_pieces(vocabulary)
     uses: dict[bytes, np.ndarray] = {}
     for k, lang in enumerate(languages):
         chosen = texts.where(F.col("lang") == lang)
@@ -154,17 +157,13 @@ def learn_languages(texts: DataFrame, vocabulary: str, sample_texts: int = SAMPL
                 _, examples, n = np.unique(words.hash, return_index=True, return_counts=True)
                 for word, count in zip(spelled(words, examples), n.tolist(), strict=True):
                     uses.setdefault(word, np.zeros(len(languages)))[k] += count
-    return LanguageModel(languages, pieces, _learn_shares(uses, pieces, len(languages), rounds))
+    return LanguageModel(languages, pieces, lengths, _learn_shares(uses, pieces, lengths, len(languages), rounds))
 
 
-def _learn_shares(uses: dict[bytes, np.ndarray], pieces: np.ndarray, languages: int, rounds: int) -> np.ndarray:
+def _learn_shares(uses: dict[bytes, np.ndarray], pieces: np.ndarray, lengths: np.ndarray, languages: int, rounds: int) -> np.ndarray:
     """Piece probabilities under which the words are likeliest, from even ones in a few rounds."""
-    lattices = [(Lattice(part, pieces), np.array([uses[w] for w in part])) for part in _chunks(list(uses), 20_000)]
-    lengths = np.ones((len(pieces), 1))
-    for lattice, _ in lattices:
-        for length, _, piece in lattice.steps:
-            lengths[piece] = length
-    scale = SCALE**lengths
+    lattices = [(Lattice(part, pieces, lengths), np.array([uses[w] for w in part])) for part in _chunks(list(uses), 20_000)]
+    scale = SCALE ** lengths[:, None]
     shares = np.full((len(pieces), languages), 1 / len(pieces))
     for _ in range(rounds):
         expected = np.full(shares.shape, 0.01)
@@ -181,11 +180,11 @@ def _learn_shares(uses: dict[bytes, np.ndarray], pieces: np.ndarray, languages:
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs``, without their text, with ``lang_pred`` and ``score``, the probability of that language against the others.
 
-    The whole text counts.  A text that is null or has no letter is ``und`` with score 0, as
+    The whole text counts.  A text that is null or has no letter of any script is ``und`` with score 0, as
     is every text if the model knows no language.  Columns of these names are replaced.
     """
     shared: Broadcast[LanguageModel] = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score").withColumn("_letters", F.coalesce(F.lower("text"), F.lit(""))).drop("text")
+    docs = docs.drop("lang_pred", "score").withColumn("_letters", F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")).otherwise("")).drop("text")
     names = [c for c in docs.columns if c != "_letters"]
     schema = docs.select(names).schema.add("lang_pred", "string").add("score", "double")
 

@@ -1,5 +1,7 @@
 """Language-model scores with stupid backoff over words.
 
+The place being scored doesn't count for itself: every n-gram counts one less than it was found.
+
 N-grams of all orders are counted over all documents.  Documents lie in blocks; a block sends
 each of its n-grams once, with its count, to the part of the count table that the n-gram's hash
 names.  The totals from there are joined back to the block, where the scores of words are
@@ -27,7 +29,6 @@ from stratum.session import read_table
 
 ORDER = 3
 BACKOFF = 0.4
-LEAST_COUNT = 2  # an n-gram found once is only the place being scored, which says nothing about it
 SPARE_BITS = 24
 BLOCK_BYTES = 1 << 24
 PART_NGRAMS = 1 << 22
@@ -182,8 +183,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         answers = answers.sort_by("part")
         totals = [unpack(x, n).astype(np.int64) for x, n in zip(answers["totals"], answers["size"].to_pylist(), strict=True)]
         totals = np.concatenate([np.zeros(0, np.int64), *totals])
-        frequent = totals >= LEAST_COUNT
-        known, totals = known[frequent], totals[frequent]
+        elsewhere = totals > 1
+        known, totals = known[elsewhere], totals[elsewhere] - 1
         out = []
         for batch in thaw(docs):
             words = find_words(batch["text"])

@@ -22,14 +22,15 @@ def every_cut(word, share):
 
 def test_forward_pass_sums_all_segmentations():
     rng = random.Random(3)
-    share = {bytes(rng.choice(b"abc") for _ in range(rng.randrange(1, 4))): rng.random() for _ in range(15)}
+    share = {bytes(rng.choice(b"abc") for _ in range(rng.choice([1, 2, 3, 17]))): rng.random() for _ in range(15)}
     share |= {b"a": 0.1, b"b": 0.2, b"c": 0.3}
     data = np.frombuffer(b"".join(share), np.uint8)
     ends = np.cumsum([len(p) for p in share])
     hashes = substring_hashes(data)(np.concatenate([[0], ends[:-1]]), ends)
     order = np.argsort(hashes)
     words = [bytes(rng.choice(b"abc") for _ in range(rng.randrange(1, 9))) for _ in range(50)]
-    lattice = Lattice(words, hashes[order])
+    words += [word for word in share if len(word) > 9]
+    lattice = Lattice(words, hashes[order], np.array([len(p) for p in share])[order])
     shares = np.array(list(share.values()))[order][:, None]
     forward = lattice.forward(shares)[lattice.zero + lattice.sizes, 0]
     assert np.allclose(forward, [every_cut(w, share) for w in words])
@@ -46,7 +47,7 @@ def test_held_out_texts(spark, vocabulary, data_root):
 
 def test_odd_rows(spark, vocabulary):
     schema = "doc_id long, text string, lang string, score string, lang_pred int"
-    texts = ["the house is green", "das haus ist grün und schön", None, "", "12 + 3", "Ünd", "漢字", "x" * 100_000]
+    texts = ["the house is green", "das haus ist grün und schön", None, "", "— 12 €", "Ünd", "漢字", "x" * 100_000]
     rows = [(i, t, ["en", "de", None][min(i, 2)], "s", 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[0]], schema)
     found = predict_languages(docs, learn_languages(docs, vocabulary)).collect()

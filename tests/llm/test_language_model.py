@@ -15,7 +15,7 @@ def brute_force(texts, order=3, backoff=0.4):
     words = [(t or "").lower().split() for t in texts]
     total = sum(map(len, words))
     counts = Counter(tuple(w[i : i + n]) for w in words for n in range(1, order + 1) for i in range(len(w) - n + 1))
-    counts = {g: c for g, c in counts.items() if c >= 2}
+    counts = {g: c - 1 for g, c in counts.items() if c > 1}  # without the place being scored
 
     def score(gram):
         if len(gram) == 1:
