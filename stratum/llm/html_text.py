@@ -10,6 +10,7 @@ they hold the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -74,6 +75,13 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)} if text else {}
 
 
+def _closed(token: re.Match) -> bool:
+    """Whether a comment or an element of raw text has its end; other tokens are whole."""
+    if token[1]:
+        return token[0].rstrip(">").rstrip().lower().endswith("</" + token[1].lower())
+    return not token[0].startswith("<!--") or token[0].endswith("-->")
+
+
 def _left_out(tag: str, attributes: dict[str, str], article: bool) -> bool:
     if tag in NEVER_TEXT or (tag == "header" and not article):
         return True
@@ -92,16 +100,21 @@ def _named(attributes: dict[str, str]) -> bool:
 def parse_page(html: str) -> tuple[Element, list[str | None], list[Element]]:
     """Root, text pieces in page order (None between blocks), and elements with their range of pieces.
 
-    Missing end tags are supplied; end tags without a start are ignored.
+    Missing end tags are supplied; end tags without a start are ignored.  Every step looks at the
+    nearest open elements only, so the time grows with the page's length, however broken it is.
     """
     root = Element("html", None)
     at, pieces, elements, skipped, position = root, [], [root], 0, 0
     stack: list[tuple[str, Element | None]] = [("html", root)]
+    blocks, opened = [0], Counter(["html"])  # places of elements in the stack that aren't inline; open elements by tag
 
     def close(k: int) -> None:
         nonlocal at, skipped
         while len(stack) > k:
             tag, element = stack.pop()
+            opened[tag] -= 1
+            if blocks[-1] == len(stack):
+                blocks.pop()
             if element is None:
                 skipped -= 1
             else:
@@ -118,39 +131,44 @@ def parse_page(html: str) -> tuple[Element, list[str | None], list[Element]]:
             if any(t == "a" for t, _ in stack[-4:]):
                 at.link_chars += size
 
-    for token in TOKEN.finditer(html):
+    def push(tag: str, element: Element | None) -> None:
+        if tag not in INLINE:
+            blocks.append(len(stack))
+        opened[tag] += 1
+        stack.append((tag, element))
+
+    last = html.rfind(">") + 1  # no tag ends behind it
+    rest = html[last:].split("<!--")[0]
+    for token in TOKEN.finditer(html, 0, last):
+        if token.end() == last and not _closed(token):
+            rest = ""
         add(unescape(html[position : token.start()]))
         position = token.end()
         if token[3] is None:
             continue
         tag = token[3].lower()
         if token[2]:
-            open_at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if open_at:
-                close(open_at)
+            if opened[tag] and len(stack) > 1:
+                close(next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), len(stack)))
             continue
-        for k in range(len(stack) - 1, 0, -1):
-            if tag in ENDED_BY.get(stack[k][0], ()):
-                close(k)
-                break
-            if stack[k][0] not in INLINE:
-                break
+        if blocks[-1] and tag in ENDED_BY.get(stack[blocks[-1]][0], ()):
+            close(blocks[-1])
         if tag not in INLINE and not skipped:
             pieces.append(None)
         if tag in VOID:
             at.tags += 1
             continue
         attributes = _attributes(token[4])
-        if skipped or _left_out(tag, attributes, any(t in ("article", "main") for t, _ in stack)):
+        if skipped or _left_out(tag, attributes, opened["article"] + opened["main"] > 0):
             skipped += 1
-            stack.append((tag, None))
+            push(tag, None)
             continue
         element = Element(tag, at, begin=len(pieces), tags=1, link_tags=int(tag == "a"), named=_named(attributes))
         at.children.append(element)
         elements.append(element)
-        stack.append((tag, element))
+        push(tag, element)
         at = element
-    add(unescape(html[position:]))
+    add(unescape(html[position:last] + rest))
     close(0)
     return root, pieces, elements
 
@@ -181,10 +199,11 @@ def _drop_named(pieces: list[str | None], elements: list[Element]) -> list[Eleme
             article.begin <= x.begin and x.end <= article.end and 2 * x.plain > article.plain
         ):
             dropped.add(id(x))
-            x.parent.children.remove(x)
             pieces[x.begin : x.end] = [""] * (x.end - x.begin)
         else:
             left.append(x)
+    for x in left:
+        x.children = [c for c in x.children if id(c) not in dropped]
     return left
 
 

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from stratum.llm.html_text import extract_pages, main_text
@@ -40,7 +42,19 @@ def test_wrappers_with_telling_names(wrapper, tag):
 
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>a<p>b", "</div></p><b>x", "<p class='a\" b>t</p>", "<!-- open <p>x", "<script>x"]
-    texts = ["", "", "", "plain text", "a b", "x", "t", "", ""]
+    pages += ["<p>a</p><!-- open", "<p>a</p> b <c", "<p>a</p><script>b</p> c", "a<!-- b --> c"]
+    texts = ["", "", "", "plain text", "a b", "x", "t", "", "", "a", "a b <c", "a", "a c"]
     rows = [(i, None, h, "clash") for i, h in enumerate(pages)] + [(99, "u", "<div>" * 3000 + "deep", "")]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert {r.page_id: (r.text, r.n_chars) for r in found} == {**{i: (t, len(t)) for i, t in enumerate(texts)}, 99: ("deep", 4)}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b>", "<div>", "<b></i>", '<p class="ad">', "<a href='", "<!--", "<script>", "<li><b>"])
+def test_time_grows_with_length(part):
+    """A megabyte of made-up broken tags takes about twenty times as long as a twentieth of it."""
+    short, long = (part * (n // len(part)) for n in (50_000, 1_000_000))
+    started = time.process_time()
+    main_text(short)
+    middle = time.process_time()
+    main_text(long)
+    assert time.process_time() - middle < 60 * (middle - started) + 1
