@@ -132,7 +132,9 @@ def frequent_lines(signals: DataFrame, min_documents: int = LINE_DOCUMENTS) -> D
     common = written(common.select("host", "line", place), "common-lines")
     at = join_written(lines.select("text_hash", place), common.select("place"), ["place"], "left_semi")
     at = written(at.distinct(), "texts-with-common-lines")
-    texts = written(signals.select("text_hash", "marks").distinct().join(at.select("text_hash").distinct(), "text_hash", "left_semi"), "text-marks")
+    listed = written(at.select("text_hash").distinct(), "texts-to-group")
+    texts = join_written(signals.select("text_hash", "marks"), listed, ["text_hash"], "left_semi")
+    texts = written(texts.dropDuplicates(["text_hash"]), "text-marks")
     roots = copy_groups(texts).withColumnRenamed("node", "text_hash")
     groups = at.join(roots, "text_hash", "left").select("place", F.coalesce("root", "text_hash").alias("root")).distinct()
     frequent = groups.groupBy("place").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_documents)
