@@ -37,6 +37,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFram
     return _pick(df, keys, order, F.min_by)
 
 
+def count_and_first_per_key(df: DataFrame, key: str, order: Column, count: str) -> DataFrame:
+    """The first row per key with the number of its rows; rows with a NULL key are one row without values."""
+    payload = [c for c in df.columns if c != key]
+    picked = df.groupBy(key).agg(F.min_by(F.struct(*payload), F.when(F.col(key).isNotNull(), order)).alias("_row"), F.count(F.lit(1)).alias(count))
+    return picked.select(key, *[F.col("_row")[c].alias(c) for c in payload], count)
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The row with the greatest ``order`` for each key (rows with a NULL key are dropped).
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import bins, fields, numbers, text
@@ -235,7 +235,7 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLUMNS, keep_gaps: bool = False) -> DataFrame:
+def prepared_first_rows(docs: DataFrame, columns=PREPARED_COLUMNS, keep_gaps: bool = False, count: str | None = None) -> DataFrame:
     """Every resolved field of the first document per cleaned id.
 
     Documents are resolved before the first-per-id aggregation, so that filters on derived
@@ -243,21 +243,16 @@ def prepared_first_rows(docs: DataFrame, observation=None, columns=PREPARED_COLU
     into the resolution rules; the aggregate also shuffles compact typed values instead of
     raw attribute arrays, and pre-combines a hot id inside each input task.
 
-    With an ``Observation``, the raw document counters (total, missing ids, keyed rows) are
-    collected while the first action over the result runs, without a second pass.  Only
+    With ``count``, a column of that name has each id's number of documents, and documents
+    without an id are one more row that has nothing else.  Only
     ``columns`` are carried through the aggregation (the optimizer cannot prune fields of the
     picked struct), so a query that needs a few fields evaluates only their rules.
     """
     cols = ["ingest_seq", "well_id", *[c for c in columns if c not in ("ingest_seq", "well_id")]]
     ids = clean_id(docs.select("ingest_seq", "attrs", "geometry"), keep_gaps)
-    if observation is not None:
-        ids = ids.observe(
-            observation,
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
-            F.count("well_id").alias("keyed"),
-        )
     resolved = resolve_documents(ids, keep_gaps).select(*cols)
+    if count:
+        return dedupe.count_and_first_per_key(resolved, "well_id", F.col("ingest_seq"), count).select(*cols, count)
     return dedupe.first_per_key(resolved, ["well_id"], F.col("ingest_seq")).select(*cols)
 
 
@@ -327,27 +322,17 @@ def quarantine_reasons(docs: DataFrame) -> DataFrame:
 # ---- counters, batch and derived reports ----------------------------------------------
 
 
-def counters_from(docs: DataFrame | None, prepared: DataFrame, observed: dict | None = None) -> DataFrame:
-    """The ten run counters from the raw documents and their prepared first rows.
-
-    ``observed`` holds raw counters already collected by an ``Observation``; without it the
-    documents are scanned for them.
-    """
-    if observed is not None:
-        raw = prepared.sparkSession.createDataFrame(
-            [(observed["total"], observed["missing_well_id"], observed["keyed"])],
-            "total bigint, missing_well_id bigint, _keyed bigint",
-        )
-    else:
-        ids = clean_id(docs.select("attrs")).select("well_id")
-        raw = ids.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("well_id").isNull()).alias("missing_well_id"),
-            F.count("well_id").alias("_keyed"),
-        )
+def counters_from(counted: DataFrame) -> DataFrame:
+    """The ten run counters from prepared first rows with their number of ``documents``."""
+    missing = F.col("well_id").isNull()
+    raw = counted.agg(
+        F.coalesce(F.sum("documents"), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(missing, F.col("documents"))), F.lit(0)).alias("missing_well_id"),
+        F.coalesce(F.sum(F.when(~missing, F.col("documents") - 1)), F.lit(0)).alias("duplicates"),
+    )
+    prepared = counted.where(~missing)
     rejected = F.size("reasons") > 0
     firsts = prepared.agg(
-        F.count(F.lit(1)).alias("_firsts"),
         F.count_if(rejected).alias("validation_errors"),
         F.count_if(~rejected).alias("valid"),
         F.count_if("missing_county").alias("missing_county"),
@@ -356,8 +341,7 @@ def counters_from(docs: DataFrame | None, prepared: DataFrame, observed: dict |
         F.count_if("has_yield_data").alias("has_yield"),
         F.count_if("has_depth_data").alias("has_depth"),
     )
-    out = raw.crossJoin(firsts).withColumn("duplicates", F.col("_keyed") - F.col("_firsts"))
-    return out.select(*[F.col(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
+    return raw.crossJoin(firsts).select(*[F.col(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
 
 
 COUNTER_INPUTS = (
@@ -366,7 +350,7 @@ COUNTER_INPUTS = (
 
 
 def transform_stats(docs: DataFrame) -> DataFrame:
-    return counters_from(docs, prepared_first_rows(docs, columns=COUNTER_INPUTS))
+    return counters_from(prepared_first_rows(docs, columns=COUNTER_INPUTS, count="documents"))
 
 
 def quality_rate(docs: DataFrame) -> DataFrame:
@@ -465,14 +449,14 @@ def refresh_mart(
     table = SnapshotTable(spark, mart_root)
     table.ensure(MART_SCHEMA if initial_mart is None else initial_mart.select(*MART_COLUMNS))
     prepared_path = f"{work_folder}/prepared"
-    raw_counts = Observation("raw_documents")
-    prepared_first_rows(docs, raw_counts).write.mode("errorifexists").parquet(prepared_path)
-    prepared = spark.read.parquet(prepared_path)
+    prepared_first_rows(docs, count="documents").write.mode("errorifexists").parquet(prepared_path)
+    counted = spark.read.parquet(prepared_path)
+    prepared = counted.where("well_id is not null")
     prepared.where(F.size("reasons") > 0).select("ingest_seq", "well_id", "reasons").write.mode(
         "errorifexists"
     ).parquet(f"{work_folder}/quarantine")
     counters_path = f"{work_folder}/counters"
-    counters_from(None, prepared, raw_counts.get).write.mode("errorifexists").parquet(counters_path)
+    counters_from(counted).write.mode("errorifexists").parquet(counters_path)
     if spark.read.parquet(counters_path).first()["valid"] == 0:
         return table.read()
     batch = batch_from(prepared, run_time(processed_at))
