@@ -325,23 +325,20 @@ def quarantine_reasons(docs: DataFrame) -> DataFrame:
 def counters_from(counted: DataFrame) -> DataFrame:
     """The ten run counters from prepared first rows with their number of ``documents``."""
     missing = F.col("well_id").isNull()
-    raw = counted.agg(
-        F.coalesce(F.sum("documents"), F.lit(0)).alias("total"),
-        F.coalesce(F.sum(F.when(missing, F.col("documents"))), F.lit(0)).alias("missing_well_id"),
-        F.coalesce(F.sum(F.when(~missing, F.col("documents") - 1)), F.lit(0)).alias("duplicates"),
-    )
-    prepared = counted.where(~missing)
     rejected = F.size("reasons") > 0
-    firsts = prepared.agg(
-        F.count_if(rejected).alias("validation_errors"),
-        F.count_if(~rejected).alias("valid"),
+    counters = counted.agg(
+        F.sum("documents").alias("total"),
+        F.count_if(~missing & ~rejected).alias("valid"),
+        F.sum(F.when(missing, F.col("documents"))).alias("missing_well_id"),
+        F.sum(F.when(~missing, F.col("documents") - 1)).alias("duplicates"),
+        F.count_if(~missing & rejected).alias("validation_errors"),
         F.count_if("missing_county").alias("missing_county"),
         F.count_if("invalid_depth").alias("invalid_depth"),
         F.count_if("invalid_coordinates").alias("invalid_coordinates"),
         F.count_if("has_yield_data").alias("has_yield"),
         F.count_if("has_depth_data").alias("has_depth"),
     )
-    return raw.crossJoin(firsts).select(*[F.col(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
+    return counters.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
 
 
 COUNTER_INPUTS = (
