@@ -22,19 +22,19 @@ from stratum.session import read_table
 EXAMPLES = 1500
 NEIGHBOURS = 15
 BLOCK = 64
-STEMS = (4, 6)
+STEMS = (4, 6, 8)
 THRESHOLD = 0.3
 NOT_LETTERS = bytes(b for b in range(0x80) if not (0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A))
 
 
 def find_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every term: the first bytes of each word, in two lengths."""
+    """Text number and hash of every term: each whole word, and its first bytes in the lengths of ``STEMS``."""
     words = find_words(texts, NOT_LETTERS)
     if not len(words.hash):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashed = substring_hashes(words.data, fold_case=True)
     stems = [hashed(words.start, np.minimum(words.end, words.start + n)) + np.uint64(n) for n in STEMS]
-    return np.tile(words.row, len(STEMS)), np.concatenate(stems)
+    return np.tile(words.row, 1 + len(STEMS)), np.concatenate([hashed(words.start, words.end), *stems])
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
