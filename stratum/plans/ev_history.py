@@ -1,5 +1,5 @@
 """What the registration rows tell beyond the current mart: each vehicle's places over time,
-and what every CSV drop did to the mart.
+how the fleet of each city grew, and what every CSV drop did to the mart.
 
 Rows are accepted and cleaned as for the mart.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.functions import bins
 from stratum.operators import dedupe
 from stratum.plans import ev
 
@@ -42,6 +43,30 @@ def registration_history(raw: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def fleet_timeline(raw: DataFrame) -> DataFrame:
+    """Vehicles added, moved in, moved out and registered at each county and city, for every month (UTC) with a change.
+
+    Only a vehicle's last row of a month counts.  It is compared with the one of the month
+    before that has any, so tasks see one row a month of a vehicle and of a city.
+    """
+    accepted = ev.parse_rows(raw).where(F.size("reasons") == 0)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
+    place = F.struct(*[F.coalesce(c, F.lit(bins.UNKNOWN)).alias(c) for c in ("county", "city")])
+    rows = accepted.select("dol_vehicle_id", F.trunc(day, "month").alias("month"), place.alias("place"), *ev.VERSION_ORDER)
+    ends = dedupe.last_per_key(rows, ["dol_vehicle_id", "month"], F.struct(*ev.VERSION_ORDER))
+    before = F.lag("place").over(Window.partitionBy("dol_vehicle_id").orderBy("month"))
+    moves = ends.select("month", "place", before.alias("before")).where(~F.col("before").eqNullSafe(F.col("place")))
+    change = F.when(F.col("before").isNull(), F.lit("added")).otherwise(F.lit("moved_in"))
+    events = F.array(
+        F.struct("place", change.alias("change")), F.struct(F.col("before").alias("place"), F.lit("moved_out").alias("change"))
+    )
+    changes = moves.select("month", F.inline(events)).where(F.col("place").isNotNull()).groupBy("month", "place.county", "place.city").agg(
+        *[F.count_if(F.col("change") == c).alias(c) for c in ("added", "moved_in", "moved_out")]
+    )
+    so_far = Window.partitionBy("county", "city").orderBy("month")
+    return changes.withColumn("vehicles", F.sum(F.col("added") + F.col("moved_in") - F.col("moved_out")).over(so_far))
+
+
 def load_report(raw: DataFrame) -> DataFrame:
     """Rows read and rejected, and vehicles inserted, updated and left alone, by each file in name order.
 
@@ -71,3 +96,7 @@ def ev_registration_history(spark: SparkSession, root: str) -> DataFrame:
 
 def ev_load_report(spark: SparkSession, root: str) -> DataFrame:
     return load_report(ev.raw_of(spark, root))
+
+
+def ev_fleet_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_timeline(ev.raw_of(spark, root))

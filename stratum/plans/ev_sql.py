@@ -141,3 +141,24 @@ vehicles AS (
 SELECT source_file, count(*) AS "rows", count(*) FILTER (WHERE len(reasons) > 0) AS rejected,
   coalesce(any_value(inserted), 0) AS inserted, coalesce(any_value(updated), 0) AS updated, coalesce(any_value(stale), 0) AS stale
 FROM checked LEFT JOIN vehicles ON f = source_file GROUP BY source_file"""
+
+# Places every vehicle at every month's end, and compares each end with the one before.
+FLEET_TIMELINE_SQL = f"""WITH {PARSED},
+good AS (
+  SELECT vid, modified, source_file, line_no, CAST(date_trunc('month', modified) AS DATE) AS m,
+    {{'a': coalesce(county, 'Unknown'), 'b': coalesce(city, 'Unknown')}} AS place FROM checked WHERE len(reasons) = 0
+),
+months AS (SELECT DISTINCT m FROM good),
+ends AS (
+  SELECT months.m, vid, place FROM months JOIN good ON good.m <= months.m
+  QUALIFY row_number() OVER (PARTITION BY months.m, vid ORDER BY modified DESC, source_file DESC, line_no DESC) = 1
+),
+steps AS (SELECT m, vid, place, lag(place) OVER (PARTITION BY vid ORDER BY m) AS before FROM ends),
+here AS (
+  SELECT m, place, count(*) FILTER (WHERE before IS NULL) AS added, count(*) FILTER (WHERE before <> place) AS moved_in, count(*) AS vehicles
+  FROM steps GROUP BY ALL
+),
+gone AS (SELECT m, before AS place, count(*) AS moved_out FROM steps WHERE before <> place GROUP BY ALL)
+SELECT m AS month, place.a AS county, place.b AS city, coalesce(added, 0) AS added, coalesce(moved_in, 0) AS moved_in,
+  coalesce(moved_out, 0) AS moved_out, coalesce(vehicles, 0) AS vehicles
+FROM here FULL JOIN gone USING (m, place) WHERE coalesce(added, 0) + coalesce(moved_in, 0) + coalesce(moved_out, 0) > 0"""

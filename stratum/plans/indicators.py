@@ -83,6 +83,25 @@ def revisions(obs: DataFrame) -> DataFrame:
     return found.where("releases >= 2").withColumn("revision_pct", pct)
 
 
+def complete_series(m: DataFrame) -> DataFrame:
+    """Every year from the first to the last reported one of each country and indicator.
+
+    A year without a value lies on the straight line between the reported years around it.
+    """
+    following = F.lead(F.struct("year", "value")).over(Window.partitionBy("country_id", "indicator_id").orderBy("year"))
+    reported = m.where(F.col("value").isNotNull()).select(*KEY, "value", following.alias("_next"))
+    span = F.sequence("year", F.coalesce(F.col("_next.year") - 1, "year"))
+    ahead = (F.col("_year") - F.col("year")) / (F.col("_next.year") - F.col("year"))
+    missing = F.col("_year") > F.col("year")
+    return reported.withColumn("_year", F.explode(span)).select(
+        "country_id",
+        "indicator_id",
+        F.col("_year").alias("year"),
+        F.when(missing, F.col("value") + (F.col("_next.value") - F.col("value")) * ahead).otherwise(F.col("value")).alias("value"),
+        missing.alias("is_estimated"),
+    )
+
+
 def validation_rejects(obs: DataFrame) -> DataFrame:
     return obs.where(_year(obs).isNull()).select("obs_id", "date", F.lit(BAD_YEAR).alias("reason"))
 
@@ -376,3 +395,7 @@ def indicator_income_group_means(spark, root):
 
 def indicator_region_means(spark, root):
     return region_means(mart_of(spark, root), countries_of(spark, root))
+
+
+def indicator_complete_series(spark, root):
+    return complete_series(mart_of(spark, root))

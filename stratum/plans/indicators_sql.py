@@ -98,3 +98,14 @@ SELECT country_id, indicator_id, year, count(*) AS releases, arg_min(value, last
   arg_max(value, last_updated) AS latest_value, count(*) FILTER (WHERE value <> before) AS changes,
   100.0 * (arg_max(value, last_updated) - arg_min(value, last_updated)) / nullif(arg_min(value, last_updated), 0) AS revision_pct
 FROM s GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+COMPLETE_SERIES_SQL = f"""WITH {MART},
+r AS (SELECT country_id, indicator_id, year, value FROM mart WHERE value IS NOT NULL),
+spans AS (SELECT country_id, indicator_id, min(year) AS a, max(year) AS b FROM r GROUP BY ALL),
+years AS (SELECT country_id, indicator_id, CAST(unnest(range(a, b + 1)) AS INTEGER) AS year FROM spans)
+SELECT y.country_id, y.indicator_id, y.year,
+  CASE WHEN p.year = y.year THEN p.value ELSE (p.value * (n.year - y.year) + n.value * (y.year - p.year)) / (n.year - p.year) END AS value,
+  p.year < y.year AS is_estimated
+FROM years y
+ASOF JOIN r p ON p.country_id = y.country_id AND p.indicator_id = y.indicator_id AND p.year <= y.year
+ASOF JOIN r n ON n.country_id = y.country_id AND n.indicator_id = y.indicator_id AND n.year >= y.year"""

@@ -379,6 +379,38 @@ def gap_aware_records(docs: DataFrame) -> DataFrame:
     return batch_from(prepared_first_rows(docs, keep_gaps=True), F.lit(None)).select(*GAP_AWARE_COLUMNS)
 
 
+MERGED_FIELDS = ("source_type", "county", "townland", "hole_depth_m", "depth_to_bedrock_m", "drill_year", "yield_m3_day")
+
+
+def merged_documents(docs: DataFrame) -> DataFrame:
+    """One record per cleaned id: each field from the id's first document that has a valid value for it.
+
+    Coordinates are taken as a pair, and only inside the national grid.  ``filled`` names
+    the fields that the first document left open.
+    """
+    resolved = resolve_documents(clean_id(docs.select("ingest_seq", "attrs", "geometry"), keep_gaps=True), keep_gaps=True)
+    valid = {c: F.col(c) for c in MERGED_FIELDS} | {
+        "source_type": F.when(F.length("_source_type") <= SOURCE_TYPE_MAX, F.col("_source_type")),
+        "county": F.when(F.length("_county") <= COUNTY_MAX, F.col("_county")),
+        "yield_m3_day": F.when((F.col("_yield_any") >= 0) & (F.col("_yield_any") < STORAGE_LIMIT), F.col("yield_m3_day")),
+        "_place": F.when(F.col("has_location_data"), F.struct("coord_x", "coord_y")),
+    }
+    values = resolved.select("well_id", "ingest_seq", *[v.alias(c) for c, v in valid.items()])
+    first = {c: F.min(F.when(F.col(c).isNotNull(), F.struct("ingest_seq", F.col(c).alias("value")))) for c in valid}
+    merged = values.groupBy("well_id").agg(
+        F.count(F.lit(1)).alias("docs"), F.min("ingest_seq").alias("_first"), *[v.alias(c) for c, v in first.items()]
+    )
+    source = {c: F.col(c) for c in MERGED_FIELDS} | {"coord_x": F.col("_place"), "coord_y": F.col("_place")}
+    later = [F.when(source[c]["ingest_seq"] > F.col("_first"), F.lit(c)) for c in sorted(source)]
+    return merged.where(F.col("well_id").isNotNull()).select(
+        "well_id",
+        "docs",
+        *[F.col(c)["value"].alias(c) for c in MERGED_FIELDS],
+        *[F.col("_place")["value"][c].alias(c) for c in ("coord_x", "coord_y")],
+        F.array_compact(F.array(*later)).alias("filled"),
+    )
+
+
 def truncated_id_collisions(docs: DataFrame) -> DataFrame:
     first = first_ids(docs).select(stored_id(F.col("well_id")).alias("stored_id"), "ingest_seq")
     grouped = first.groupBy("stored_id").agg(
@@ -523,6 +555,10 @@ def wells_gap_aware_records(spark: SparkSession, root: str) -> DataFrame:
     return gap_aware_records(docs_of(spark, root))
 
 
+def wells_merged_documents(spark: SparkSession, root: str) -> DataFrame:
+    return merged_documents(docs_of(spark, root))
+
+
 def wells_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh a copy of the given mart from the given staged documents, in a new run folder."""
     folder = new_run_folder(spark, "wells-mart")

@@ -73,3 +73,33 @@ def test_summary_labels_and_numbers(spark, small_dir):
     assert empty["total", 1] == "0" and empty["quality", 1] == "N/A" and len(empty) == 5
     many = spark.range(1234).crossJoin(mart.limit(1))
     assert wells_summary.summary_text(many.drop("id")).first().value == "1,234"
+
+
+def test_merged_documents_fill_gaps(spark):
+    docs = [
+        doc(1, {"WELL_ID": s("W1"), "COUNTY": s("c" * 101), "X": n("5000"), "HOLEDEPTHM": n("12"), "YIELD": n("-1")}),
+        doc(2, {"WELL_ID": s("W1"), "COUNTY": s("Kerr"), "SOURCETYP": s("Spring"), "X": n("7"), "Y": n("0"), "HOLEDEPTHM": n("99")}),
+        doc(3, {"well_id": s("W1"), "county": s("later"), "X": n("8000"), "Y": n("9000"), "YIELD": n("0")}),
+        doc(4, {"WELL_ID": s("w1"), "TOWNLAND": s("Glen")}),
+        doc(5, {"TOWNLAND": s("no id")}),
+    ]
+    big, small = (r.asDict() for r in wells.merged_documents(frame(spark, docs)).orderBy("well_id").collect())
+    assert (big["well_id"], big["docs"], big["county"], big["source_type"], big["townland"]) == ("W1", 3, "Kerr", "Spring", None)
+    assert [float(big[c]) for c in ("hole_depth_m", "yield_m3_day", "coord_x", "coord_y")] == [12, 0, 8000, 9000]
+    assert big["filled"] == ["coord_x", "coord_y", "county", "source_type", "yield_m3_day"]
+    assert (small["well_id"], small["docs"], small["townland"], small["filled"]) == ("w1", 1, "Glen", [])
+
+
+def test_merged_documents_keep_what_single_ones_say(spark, small_dir):
+    """Wells with one valid document equal their gap-aware record; documents repeated at the end change only their number."""
+    docs = wells.docs_of(spark, small_dir)
+    again = docs.withColumn("ingest_seq", F.col("ingest_seq") + 10_000_000)
+    once, twice = ({r.well_id: r.asDict() for r in wells.merged_documents(d).collect()} for d in (docs, docs.unionByName(again)))
+    assert once.keys() == twice.keys() and all(twice[w] == {**r, "docs": 2 * r["docs"]} for w, r in once.items())
+    records = {r.well_id: r.asDict() for r in wells.gap_aware_records(docs).collect()}
+    single = [r for w, r in once.items() if r["docs"] == 1 and w in records]
+    assert single
+    for r in single:
+        known = records[r["well_id"]]
+        assert r["filled"] == [] and all(r[c] == known[c] for c in ("townland", "hole_depth_m", "drill_year", "yield_m3_day"))
+        assert (r["county"] or "Unknown", r["source_type"] or "Unknown") == (known["county"], known["source_type"])
