@@ -45,6 +45,8 @@ MART_SCHEMA = (
 VERSION_ORDER = ("modified_at", "_source_file", "_line_no")
 # High-water mark of the mart: the greatest ``modified_at`` loaded, in microseconds since 1970 UTC.
 WATERMARK = "modified_at"
+# Partitions of stored drops: the first day of the month (UTC) in which a row was modified.
+DROP_MONTH = "modified_month"
 
 MODIFIED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 MODEL_YEAR_PATTERN = r"^[0-9]{4}$"
@@ -65,6 +67,11 @@ def parse_utc_timestamp(c: Column) -> Column:
     return F.when(c.rlike(MODIFIED_AT_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
+def utc_month(c: Column) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int")), "month")
+
+
 def parse_rows(raw: DataFrame) -> DataFrame:
     """Typed registration rows with their rejection reasons (empty when valid).
 
@@ -303,20 +310,41 @@ def load_csv_drops(spark: SparkSession, path: str, mart_root: str, work_folder:
     return load_mart(spark, read_csv_drops(spark, path, CSV_FIELDS), mart_root, work_folder)
 
 
+def store_drops(raw: DataFrame, folder: str) -> DataFrame:
+    """Append raw rows to the drops stored in ``folder``, by month of modification; return all stored rows.
+
+    Later loads then skip the months before their watermark.  Rows without a usable
+    modification time have a partition of their own.
+    """
+    month = utc_month(parse_utc_timestamp(text.blank_to_null(F.col("modified_at"))))
+    dated = raw.withColumn(DROP_MONTH, month)
+    dated.hint("rebalance", DROP_MONTH).write.mode("append").partitionBy(DROP_MONTH).parquet(folder)
+    return raw.sparkSession.read.schema(dated.schema).parquet(folder)
+
+
+def modified_since(raw: DataFrame, since: int) -> DataFrame:
+    """Rows modified after ``since`` (microseconds since 1970 UTC), or at no usable time.
+
+    Of stored drops only the months from then on are read.
+    """
+    modified = parse_utc_timestamp(text.blank_to_null(F.col("modified_at")))
+    rows = raw.where(modified.isNull() | (F.unix_micros(modified) > since))
+    if DROP_MONTH not in raw.columns:
+        return rows
+    month = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=since)).date().replace(day=1)
+    return rows.where(F.col(DROP_MONTH).isNull() | (F.col(DROP_MONTH) >= F.lit(month)))
+
+
 def incremental_load(
     spark: SparkSession, raw: DataFrame, mart_root: str, work_folder: str
 ) -> DataFrame:
     """Load only rows modified after the stored watermark, then advance the watermark.
 
     Rows without a usable modification time belong to no earlier load for certain, so every
-    load takes them along and quarantines them.
+    load takes them along and quarantines them.  ``raw`` may be stored drops (``store_drops``).
     """
     since = SnapshotTable(spark, mart_root).mark(WATERMARK)
-    rows = raw
-    if since is not None:
-        modified = parse_utc_timestamp(text.blank_to_null(F.col("modified_at")))
-        rows = raw.where(modified.isNull() | (F.unix_micros(modified) > since))
-    return load_mart(spark, rows, mart_root, work_folder)
+    return load_mart(spark, raw if since is None else modified_since(raw, since), mart_root, work_folder)
 
 
 # ---- (spark, root) entry points ------------------------------------------------------
@@ -393,13 +421,13 @@ def ev_range_quantiles_approx(spark, root):
 
 
 def ev_incremental_load(spark, root, watermark: dt.datetime | None = None):
-    """Base load up to a watermark, then an incremental load of the rest; returns the mart.
+    """Base load up to a watermark, then an incremental load of the rest from drops stored by month; returns the mart.
 
     The default watermark splits the rows at the median modification time, so both loads
     carry real work; the result equals a full load for any watermark.
     """
-    raw = raw_of(spark, root)
     folder = new_run_folder(spark, "ev-incremental")
+    raw = store_drops(raw_of(spark, root), f"{folder}/drops")
     mart_root, work = f"{folder}/mart", f"{folder}/work"
     modified = parse_utc_timestamp(text.blank_to_null(F.col("modified_at")))
     if watermark is None:

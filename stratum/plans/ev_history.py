@@ -50,9 +50,8 @@ def fleet_timeline(raw: DataFrame) -> DataFrame:
     before that has any, so tasks see one row a month of a vehicle and of a city.
     """
     accepted = ev.parse_rows(raw).where(F.size("reasons") == 0)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
     place = F.struct(*[F.coalesce(c, F.lit(bins.UNKNOWN)).alias(c) for c in ("county", "city")])
-    rows = accepted.select("dol_vehicle_id", F.trunc(day, "month").alias("month"), place.alias("place"), *ev.VERSION_ORDER)
+    rows = accepted.select("dol_vehicle_id", ev.utc_month(F.col("modified_at")).alias("month"), place.alias("place"), *ev.VERSION_ORDER)
     ends = dedupe.last_per_key(rows, ["dol_vehicle_id", "month"], F.struct(*ev.VERSION_ORDER))
     before = F.lag("place").over(Window.partitionBy("dol_vehicle_id").orderBy("month"))
     moves = ends.select("month", "place", before.alias("before")).where(~F.col("before").eqNullSafe(F.col("place")))

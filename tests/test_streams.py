@@ -98,3 +98,18 @@ def test_incremental_loads_quarantine_every_reject_in_any_time_zone(spark, small
         spark.conf.set("spark.sql.session.timeZone", zone)
     found = spark.read.parquet(f"{scratch}/one/quarantine", f"{scratch}/two/quarantine")
     assert {r["row_id"] for r in found.collect()} == {r["row_id"] for r in ev.validation_rejects(raw).collect()}
+
+
+def test_stored_drops_skip_months_before_the_watermark(spark, small_dir, scratch):
+    raw = ev.raw_of(spark, small_dir)
+    half = raw.where("row_id % 2 = 0"), raw.where("row_id % 2 = 1")
+    ev.store_drops(half[0], f"{scratch}/drops")
+    drops = ev.store_drops(half[1], f"{scratch}/drops")
+    assert sorted(map(str, drops.drop(ev.DROP_MONTH).collect())) == sorted(map(str, raw.collect()))
+    since = ev.parse_rows(raw).selectExpr("unix_micros(percentile_approx(modified_at, 0.9))").first()[0]
+    newer = ev.modified_since(drops, since)
+    assert sorted(r.row_id for r in newer.collect()) == sorted(r.row_id for r in ev.modified_since(raw, since).collect())
+    plan = newer._jdf.queryExecution().executedPlan()
+    assert f"PartitionFilters: [(isnull({ev.DROP_MONTH}" in plan.toString()
+    read = {r[0] for r in newer.select(ev.DROP_MONTH).distinct().collect()}
+    assert 0 < len(read) < drops.select(ev.DROP_MONTH).distinct().count()
