@@ -13,7 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
 KNOWN_WORDS = 1_500_000
+LEARNED_TOGETHER = 4096
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -35,7 +36,8 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that treats words between white space apart.
 
     Each different word is tokenised once and remembered by its hash; the memory is emptied
-    when it holds more than ``KNOWN_WORDS`` words.
+    when it holds more than ``KNOWN_WORDS`` words.  New words are tokenised
+    ``LEARNED_TOGETHER`` at a time, since the tokenizer's results are far larger than their ids.
     """
 
     def __init__(self, path: str):
@@ -48,18 +50,22 @@ class WordTokenizer:
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
-        self.size = np.zeros(0, np.int64)
+        self.size = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: Words, hashes: np.ndarray, examples: np.ndarray) -> None:
         data = words.data.tobytes()
-        texts = [data[a:b].decode() for a, b in zip(words.start[examples].tolist(), words.end[examples].tolist(), strict=True)]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
+        size, ids = np.zeros(len(examples), np.int32), [self.ids]
+        for begin in range(0, len(examples), LEARNED_TOGETHER):
+            part = examples[begin : begin + LEARNED_TOGETHER]
+            texts = [data[a:b].decode() for a, b in zip(words.start[part].tolist(), words.end[part].tolist(), strict=True)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            size[begin : begin + len(part)] = [len(x) for x in found]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        at = len(self.ids) + np.cumsum(size, dtype=np.int64) - size
         where = np.searchsorted(self.keys, hashes)
-        at = len(self.ids) + np.cumsum(size) - size
         self.keys, self.at, self.size = (np.insert(x, where, y) for x, y in ((self.keys, hashes), (self.at, at), (self.size, size)))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets of each text's ids."""

@@ -16,6 +16,7 @@ import pyarrow as pa
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
+SLICE = 1 << 19  # bytes of text worked on at once; the arrays over them take up to about a hundred times as much memory
 NOT_ALPHANUMERIC = bytes(b for b in range(0x80) if not (0x30 <= b <= 0x39 or 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A))
 
 
@@ -76,7 +77,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def substring_hashes(data: np.ndarray, fold_case: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function from starts and ends to the hashes of those substrings of ``data``."""
     codes = _tables(b"", fold_case)[1]
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(max(SLICE, 1 << int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, U64)
     np.cumsum(codes[data] * power[: len(data)], out=total[1:])
     return lambda start, end: mix((total[end] - total[start]) * inverse[start])
@@ -114,8 +115,8 @@ def find_words(
     return Words(data, start, end, np.searchsorted(start, at), substring_hashes(data, fold_case)(start, end))
 
 
-def slices(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``size`` bytes of text each; a longer text is a range of its own."""
+def slices(column: pa.Array, size: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with up to ``size`` bytes of text each; a longer text is a range of its own."""
     _, at = text_buffers(column)
     begin = 0
     while begin < len(column):

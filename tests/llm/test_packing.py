@@ -1,12 +1,15 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from stratum.llm.packing import cut_pieces, fill_bins, pack
+from stratum.llm.packing import WordTokenizer, cut_pieces, fill_bins, pack
+from stratum.llm.words import slices
 
 DOCS = "doc_id long, text string, length string, piece string"
 
@@ -36,6 +39,20 @@ def test_pieces_are_the_tokenizers_ids(spark, vocabulary):
     assert {tuple(r) for r in cut_pieces(docs, vocabulary).collect()} == expected
 
 
+def test_many_texts_are_tokenised_in_little_memory(vocabulary):
+    rng = random.Random(5)
+    texts = pa.array([" ".join(f"w{rng.randrange(50_000)}" for _ in range(600)) for _ in range(1000)])
+    known = WordTokenizer(vocabulary)
+    tracemalloc.start()
+    try:
+        for begin, end in slices(texts):
+            known.encode(texts.slice(begin, end - begin))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts.nbytes > 3_500_000 and peak < 50_000_000
+
+
 def test_sequences_are_gapless_and_few(spark):
     rng = random.Random(7)
     lengths = [min(100, 1 + int(rng.expovariate(1 / 30))) for _ in range(3000)]
